@@ -20,6 +20,7 @@ from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
 from vitrine.sources.tables import Marketplace
+from vitrine.streaming import incremental_merge, order_stream
 
 # Date the current set of extracts was taken; the run reports on the month it closes.
 EXTRACT_DATE = date(2018, 4, 3)
@@ -355,3 +356,37 @@ def monthly_seller_report(spark: SparkSession, tables_dir: str, output_dir: str
     """The monthly run: publish scorecard, display export and KPIs; return the scorecard."""
     tables = _tables(spark, tables_dir)
     return publish.monthly_report(tables, STANDING_RUN, output_dir or fresh_dir(spark, "monthly_report"))
+
+
+def _order_lines_source(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/order_lines.parquet"
+
+
+def stream_closed_month_order_count(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the order lines and keep each month's distinct valid orders counted up to
+    the month's close; return the result table once the available lines are processed."""
+    root = output_dir or fresh_dir(spark, "stream_closed_month_order_count")
+    started = order_stream.run_closed_month_order_counts(spark, _order_lines_source(tables_dir), root)
+    return order_stream.run_to_end(started)
+
+
+def stream_daily_gmv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the order lines and keep daily valid lines and GMV, three days' grace."""
+    root = output_dir or fresh_dir(spark, "stream_daily_gmv")
+    started = order_stream.run_daily_valid_gmv(spark, _order_lines_source(tables_dir), root)
+    return order_stream.run_to_end(started)
+
+
+def stream_seller_month_gmv(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stream the order lines and keep the seller-by-month GMV table, each line once."""
+    root = output_dir or fresh_dir(spark, "stream_seller_month_gmv")
+    started = order_stream.run_seller_month_gmv(spark, _order_lines_source(tables_dir), root)
+    return order_stream.run_to_end(started)
+
+
+def incremental_order_lines_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge landing days of order lines into the current order-lines table, in order,
+    resumably; return the merged table."""
+    root = output_dir or fresh_dir(spark, "order_lines_current")
+    incremental_merge.merge_landing_days(spark, _tables(spark, tables_dir).order_lines, root)
+    return incremental_merge.current_table(spark, root)
