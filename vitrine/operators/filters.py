@@ -33,17 +33,20 @@ VALID_LINE_STATUSES = (
 PAID_ORDER_STATUS = "paid"
 
 
-def is_online(status: Column = F.col("status"), statuses: Iterable[str] = ONLINE_STATUSES) -> Column:
-    """True for a listing status that means the product went online."""
+def is_online(status: Column | None = None, statuses: Iterable[str] = ONLINE_STATUSES) -> Column:
+    """True for a listing status (default: the ``status`` column) that means online."""
+    status = F.col("status") if status is None else status
     return status.isin(list(statuses))
 
 
 def is_valid_line(
-    order_status: Column = F.col("order_status"),
-    line_status: Column = F.col("line_status"),
+    order_status: Column | None = None,
+    line_status: Column | None = None,
     line_statuses: Iterable[str] = VALID_LINE_STATUSES,
 ) -> Column:
     """True for an order line that counts as a sale: a paid order and a kept line status."""
+    order_status = F.col("order_status") if order_status is None else order_status
+    line_status = F.col("line_status") if line_status is None else line_status
     return (order_status == F.lit(PAID_ORDER_STATUS)) & line_status.isin(list(line_statuses))
 
 

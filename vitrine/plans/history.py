@@ -37,7 +37,10 @@ from vitrine.plans.sql_fragments import (
 )
 from vitrine.sources.tables import Marketplace
 
-ZERO = F.lit(0).cast(AMOUNT_SUM_TYPE)
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(AMOUNT_SUM_TYPE)
 
 
 def _amount_sum(column: str = "amount", type_: str = AMOUNT_SUM_TYPE) -> F.Column:
@@ -123,10 +126,10 @@ def seller_month_over_month(tables: Marketplace, params: ReportParams) -> DataFr
     """Per seller: GMV of the month against the month before, with change and growth."""
     lines = _seller_lines(tables).where(F.col("sale_month").isin(params.previous, params.month))
     totals = lines.groupBy("seller_id").agg(
-        F.coalesce(F.sum(F.when(F.col("sale_month") == F.lit(params.previous), F.col("amount"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("sale_month") == F.lit(params.previous), F.col("amount"))), _zero())
         .cast(AMOUNT_SUM_TYPE)
         .alias("gmv_prev"),
-        F.coalesce(F.sum(F.when(F.col("sale_month") == F.lit(params.month), F.col("amount"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("sale_month") == F.lit(params.month), F.col("amount"))), _zero())
         .cast(AMOUNT_SUM_TYPE)
         .alias("gmv_m"),
     )
@@ -173,7 +176,7 @@ def gmv_anomalies(tables: Marketplace, first_month: date = date(2016, 4, 1), fac
         "_idx", F.year("sale_month") * 12 + F.month("sale_month") - 1
     )
     previous_three = Window.partitionBy("seller_id").orderBy("_idx").rangeBetween(-3, -1)
-    with_history = totals.withColumn("_prior", F.coalesce(F.sum("gmv").over(previous_three), ZERO))
+    with_history = totals.withColumn("_prior", F.coalesce(F.sum("gmv").over(previous_three), _zero()))
     flagged = with_history.where(
         (F.col("sale_month") >= F.lit(first_month))
         & (F.col("_prior") > 0)
@@ -324,7 +327,7 @@ def late_arrivals_by_month(tables: Marketplace) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("late"), 1)).alias("late_lines"),
         F.count(F.when(late_valid, 1)).alias("late_valid_lines"),
-        F.coalesce(F.sum(F.when(late_valid, parse_amount(F.col("gmv")))), ZERO)
+        F.coalesce(F.sum(F.when(late_valid, parse_amount(F.col("gmv")))), _zero())
         .cast(AMOUNT_SUM_TYPE)
         .alias("late_valid_gmv"),
     )

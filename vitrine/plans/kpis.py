@@ -324,3 +324,8 @@ UNION ALL
 SELECT make_date(CAST(idx // 12 AS INTEGER), CAST(idx % 12 + 1 AS INTEGER), 1),
        'order_count', NULL, CAST(value AS BIGINT) FROM order_rows
 """
+
+PUBLISH_KPI_HISTORY_SQL = f"""
+SELECT * FROM ({MONTHLY_KPIS_SQL})
+WHERE report_month IN (DATE '2018-01-01', DATE '2018-02-01', DATE '2018-03-01')
+"""

@@ -28,7 +28,6 @@ from vitrine.plans.sql_fragments import (
     MANAGED_SHOPS_CTE,
     M_INDEX,
     ONLINE,
-    P_INDEX,
     VALID_LINE,
     amount_of,
     month_index_of,
@@ -190,20 +189,22 @@ def multi_shop_sellers(tables: Marketplace, params: ReportParams) -> DataFrame:
     )
 
 
-SHOP_SCORECARD_SQL = f"""
+def shop_scorecard_sql(m_index: int = M_INDEX) -> str:
+    """SQL of the scorecard for the month with month index ``m_index``."""
+    return f"""
 WITH {MANAGED_SHOPS_CTE},
 listings AS (
     SELECT shop_id,
            min(created_at) AS first_listed_at,
-           count(*) FILTER (WHERE sku IS NOT NULL AND {month_index_of('created_at')} = {M_INDEX}) AS listings_m,
-           count(*) FILTER (WHERE sku IS NOT NULL AND {month_index_of('created_at')} = {P_INDEX}) AS listings_prev
+           count(*) FILTER (WHERE sku IS NOT NULL AND {month_index_of('created_at')} = {m_index}) AS listings_m,
+           count(*) FILTER (WHERE sku IS NOT NULL AND {month_index_of('created_at')} = {m_index - 1}) AS listings_prev
     FROM products WHERE {ONLINE} AND shop_id IS NOT NULL
     GROUP BY shop_id
 ),
 sales AS (
     SELECT seller_id,
-           sum({amount_of('gmv')}) FILTER (WHERE {month_index_of('ordered_at')} = {M_INDEX}) AS gmv_m,
-           sum({amount_of('gmv')}) FILTER (WHERE {month_index_of('ordered_at')} IN ({P_INDEX}, {M_INDEX})) AS gmv_2m
+           sum({amount_of('gmv')}) FILTER (WHERE {month_index_of('ordered_at')} = {m_index}) AS gmv_m,
+           sum({amount_of('gmv')}) FILTER (WHERE {month_index_of('ordered_at')} IN ({m_index - 1}, {m_index})) AS gmv_2m
     FROM order_lines WHERE {VALID_LINE} AND seller_id IS NOT NULL
     GROUP BY seller_id
 )
@@ -220,6 +221,9 @@ LEFT JOIN listings l ON m.shop_id = l.shop_id
 LEFT JOIN sales s ON m.seller_id = s.seller_id
 """
 
+
+SHOP_SCORECARD_SQL = shop_scorecard_sql()
+
 MANAGER_PORTFOLIO_SQL = f"""
 WITH card AS ({SHOP_SCORECARD_SQL}),
 names(manager) AS (VALUES ('Inès'), ('Zoé'), ('Gaël'))
@@ -273,3 +277,27 @@ SELECT CAST(row_number() OVER (ORDER BY first_listed_at ASC NULLS LAST, shop_id)
        gmv_m_text AS gmv_m, '' AS sold_2m, gmv_2m_text AS gmv_2m
 FROM fmt
 """
+
+
+def _months_sql(first_index: int, last_index: int) -> str:
+    parts = [
+        f"SELECT make_date({i // 12}, {i % 12 + 1}, 1) AS report_month, * FROM ({shop_scorecard_sql(i)})"
+        for i in range(first_index, last_index + 1)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PUBLISH_MONTH_SQL = _months_sql(M_INDEX - 1, M_INDEX)
+
+MONTHLY_SELLER_REPORT_SQL = _months_sql(M_INDEX, M_INDEX)
+
+BACKFILL_MONTHLY_REPORTS_SQL = _months_sql(2016 * 12 + 1, M_INDEX)
+
+WRITE_METRICS_SQL = f"""
+WITH {MANAGED_SHOPS_CTE}
+SELECT DATE '2018-03-01' AS report_month, CAST(count(*) AS BIGINT) AS rows_written,
+       CAST(count(*) * 17 AS BIGINT) AS cells_written
+FROM managed
+"""
+
+EXPORT_REPORT_SQL = SCORECARD_DISPLAY_SQL

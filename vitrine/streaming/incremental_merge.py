@@ -85,3 +85,8 @@ def merge_landing_days(spark: SparkSession, order_lines: DataFrame, root: str, m
         sequence += 1
         last_day = step_last
     return last_day
+
+
+INCREMENTAL_ORDER_LINES_MERGE_SQL = """
+SELECT * FROM order_lines QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY synced_at DESC) = 1
+"""

@@ -31,6 +31,7 @@ from vitrine.functions.parsing import parse_amount
 from vitrine.functions.periods import close_timestamp, day_bound_timestamp, month_start, text_date
 from vitrine.operators.aggregates import AMOUNT_SUM_TYPE
 from vitrine.operators.filters import is_valid_line
+from vitrine.plans.sql_fragments import VALID_LINE, amount_of, month_start_of
 from vitrine.sinks.month_table import MonthTable
 from vitrine.sources.tables import SCHEMAS
 
@@ -188,3 +189,33 @@ def run_to_end(started) -> DataFrame:
         raise query.exception()
     return table.read().drop("report_month")
 
+
+
+_MONTH = month_start_of("ordered_at")
+_DAY = "CAST(substr(ordered_at, 1, 10) AS DATE)"
+
+STREAM_CLOSED_MONTH_ORDER_COUNT_SQL = f"""
+SELECT {_MONTH} AS sale_month, CAST(count(DISTINCT order_number) AS BIGINT) AS order_count
+FROM order_lines
+WHERE {VALID_LINE} AND order_number IS NOT NULL
+  AND epoch(synced_at) < epoch(CAST({_MONTH} + INTERVAL 1 MONTH + INTERVAL 4 DAY AS TIMESTAMP))
+GROUP BY 1
+"""
+
+STREAM_DAILY_GMV_SQL = f"""
+SELECT {_DAY} AS sale_date, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum({amount_of('gmv')}), 0) AS DECIMAL(28,2)) AS gmv
+FROM order_lines
+WHERE {VALID_LINE} AND epoch(synced_at) < epoch(CAST({_DAY} + INTERVAL 4 DAY AS TIMESTAMP))
+GROUP BY 1
+"""
+
+STREAM_SELLER_MONTH_GMV_SQL = f"""
+WITH firsts AS (
+    SELECT * FROM order_lines WHERE {VALID_LINE} AND seller_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY synced_at) = 1
+)
+SELECT seller_id, {_MONTH} AS sale_month, CAST(coalesce(sum({amount_of('gmv')}), 0) AS DECIMAL(28,2)) AS gmv,
+       CAST(count(*) AS BIGINT) AS lines
+FROM firsts GROUP BY ALL
+"""
