@@ -202,14 +202,16 @@ def listing_status_mix(tables: Marketplace) -> DataFrame:
     )
 
 
-def listing_sell_through(tables: Marketplace, window_days: int = 60) -> DataFrame:
-    """Per creation month: the share of new online listings whose SKU had a valid sale
-    between the listing's date and ``window_days`` days later.
+def flag_sold_within(tables: Marketplace, window_days: int = 60) -> DataFrame:
+    """Online listings with a SKU and a creation date, each flagged ``sold`` when some
+    valid line has its SKU and an order date from the listing's date through
+    ``window_days`` days later.
 
     Sale dates are summarised per (SKU, block of ``window_days + 1`` days) as their first
     and last day. A listing's window [d, d + window_days] lies in d's block and the next,
     so it sold when the last sale of its own block is on or after d, or the first sale of
-    the next block is on or before d + window_days: two equi-joins, no pairwise compare.
+    the next block is on or before d + window_days: two equi-joins on pre-aggregated
+    keys, and no listing is ever compared with each sale of its SKU.
     """
     block_days = window_days + 1
     sales = (
@@ -225,24 +227,36 @@ def listing_sell_through(tables: Marketplace, window_days: int = 60) -> DataFram
         .where(F.col("sku").isNotNull() & F.col("created_at").isNotNull())
         .select(
             "product_id",
+            "shop_id",
             "sku",
+            "created_at",
+            "price",
             month_start(F.col("created_at")).alias("created_month"),
-            F.unix_date(text_date(F.col("created_at"))).alias("day"),
+            text_date(F.col("created_at")).alias("created_day"),
         )
+        .withColumn("day", F.unix_date("created_day"))
         .withColumn("block", F.floor(F.col("day") / block_days))
     )
     own = sales.select("sku", "block", F.col("last_day").alias("own_last"))
     following = sales.select("sku", (F.col("block") - 1).alias("block"), F.col("first_day").alias("next_first"))
     sold = (F.col("own_last") >= F.col("day")) | (F.col("next_first") <= F.col("day") + window_days)
-    checked = (
+    return (
         listings.join(own, on=["sku", "block"], how="left")
         .join(following, on=["sku", "block"], how="left")
         .withColumn("sold", F.coalesce(sold, F.lit(False)))
+        .drop("own_last", "next_first", "block", "day")
+    )
+
+
+def listing_sell_through(tables: Marketplace, window_days: int = 60) -> DataFrame:
+    """Per creation month: the share of new online listings whose SKU had a valid sale
+    between the listing's date and ``window_days`` days later."""
+    return (
+        flag_sold_within(tables, window_days)
+        .groupBy("created_month")
+        .agg(F.count(F.lit(1)).alias("listings"), F.count(F.when(F.col("sold"), 1)).alias("sold_60d"))
+        .withColumn("sell_through", F.col("sold_60d").cast("double") / F.col("listings").cast("double"))
     )
-    return checked.groupBy("created_month").agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count(F.when(F.col("sold"), 1)).alias("sold_60d"),
-    ).withColumn("sell_through", F.col("sold_60d").cast("double") / F.col("listings").cast("double"))
 
 
 def shop_cohorts(tables: Marketplace, last_month: date) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import add_months, month_range
 from vitrine.operators import sketches
-from vitrine.plans import checks, history, kpis, scorecard, steps
+from vitrine.plans import checks, history, kpis, models, scorecard, steps
 from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
@@ -390,3 +390,19 @@ def incremental_order_lines_merge(spark: SparkSession, tables_dir: str, output_d
     root = output_dir or fresh_dir(spark, "order_lines_current")
     incremental_merge.merge_landing_days(spark, _tables(spark, tables_dir).order_lines, root)
     return incremental_merge.current_table(spark, root)
+
+
+def shop_dormancy_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per managed shop, the risk of listing nothing in the reporting month, learned
+    from history up to the month before."""
+    return models.shop_dormancy_scores(_tables(spark, tables_dir), REPORT_MANAGERS, STANDING_RUN.previous)
+
+
+def next_month_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller, the GMV forecast for the month after the reporting month."""
+    return models.seller_gmv_forecast(_tables(spark, tables_dir), STANDING_RUN.month)
+
+
+def listing_sale_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recent online listings scored by their chance of selling within sixty days."""
+    return models.listing_sale_scores(_tables(spark, tables_dir), EXTRACT_DATE)
