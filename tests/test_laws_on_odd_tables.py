@@ -106,3 +106,10 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_models_run_on_odd_tables(spark, odd):
+    managed = jobs.managed_shops(spark, odd).select("shop_id").distinct().count()
+    assert jobs.shop_dormancy_model(spark, odd).count() == managed
+    assert jobs.next_month_gmv_forecast(spark, odd).where("gmv_forecast < 0").count() == 0
+    assert jobs.listing_sale_propensity(spark, odd).where("score < 0 or score > 1").count() == 0

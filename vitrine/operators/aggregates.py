@@ -97,6 +97,24 @@ def listing_counts(online: DataFrame, report_months: Sequence[date]) -> DataFram
     ).select("shop_id", month_of_index(F.col("report_index")).alias("report_month"), "listings_m", "listings_prev")
 
 
+def listing_summary(online: DataFrame, report_month: date) -> DataFrame:
+    """Per shop, in one pass over online listings: the first listing over all time and
+    the listings with a SKU created in ``report_month`` and in the month before."""
+    keys, _ = _scope([report_month])
+    created = month_index(text_year(F.col("created_at")), text_month(F.col("created_at")))
+    with_sku = F.col("sku").isNotNull()
+    return (
+        online.where(F.col("shop_id").isNotNull())
+        .groupBy("shop_id")
+        .agg(
+            F.min("created_at").alias("first_listed_at"),
+            F.count(F.when(with_sku & (created == keys[0]), 1)).alias("listings_m"),
+            F.count(F.when(with_sku & (created == keys[0] - 1), 1)).alias("listings_prev"),
+        )
+        .withColumn("report_month", F.lit(report_month))
+    )
+
+
 def seller_gmv(valid_lines: DataFrame, report_months: Sequence[date]) -> DataFrame:
     """Per (seller, reporting month): exact GMV of valid lines in the month (``gmv_m``)
     and in the month plus the month before (``gmv_2m``).

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.formatting import fill_display_nulls, format_amount, format_integer
 from vitrine.functions.periods import text_month, text_year
-from vitrine.operators.aggregates import AMOUNT_SUM_TYPE, first_listing, listing_counts, seller_gmv
+from vitrine.operators.aggregates import (
+    AMOUNT_SUM_TYPE,
+    first_listing,
+    listing_counts,
+    listing_summary,
+    seller_gmv,
+)
 from vitrine.operators.filters import managed_shops, online_listings, valid_order_lines
 from vitrine.operators.ordering import with_position
 from vitrine.plans.params import ReportParams
@@ -68,14 +74,15 @@ ZERO_FILLED_TEXT = ("slug", "pro_type", "display_name", "first_listed_at")
 def fail_on_repeated_shop(managed: DataFrame) -> DataFrame:
     """``managed`` with a check that stops the job when a ``shop_id`` occurs twice.
 
-    The check rides in the ``shop_id`` column itself so the optimizer cannot prune it,
-    and its shuffle on ``shop_id`` is the one the joins below reuse.
+    The check rides in the ``manager`` column, which every output keeps, so the
+    optimizer cannot prune it; ``shop_id`` itself is left untouched so that its shuffle
+    can serve the joins on ``shop_id`` that follow.
     """
     copies = F.count(F.lit(1)).over(Window.partitionBy("shop_id"))
     checked = F.when(
         copies > 1, F.raise_error(F.concat(F.lit("repeated managed shop_id: "), F.col("shop_id")))
-    ).otherwise(F.col("shop_id"))
-    return managed.withColumn("shop_id", checked)
+    ).otherwise(F.col("manager"))
+    return managed.withColumn("manager", checked)
 
 
 def shop_scorecards(tables: Marketplace, report_months: Sequence[date], managers: Sequence[str]) -> DataFrame:
@@ -86,15 +93,20 @@ def shop_scorecards(tables: Marketplace, report_months: Sequence[date], managers
     valid = valid_order_lines(tables.order_lines)
 
     if len(months) == 1:
-        shops = managed.withColumn("report_month", F.lit(months[0]))
+        # One month: first listings and the month's counts come from a single pass.
+        shops = managed.withColumn("report_month", F.lit(months[0])).join(
+            listing_summary(online, months[0]), on=["shop_id", "report_month"], how="left"
+        )
     else:
-        shops = managed.withColumn("report_month", F.explode(F.array(*[F.lit(m) for m in months])))
+        shops = (
+            managed.withColumn("report_month", F.explode(F.array(*[F.lit(m) for m in months])))
+            .join(first_listing(online), on="shop_id", how="left")
+            .join(listing_counts(online, months), on=["shop_id", "report_month"], how="left")
+        )
 
     zero = F.lit(0).cast(AMOUNT_SUM_TYPE)
     scorecard = (
-        shops.join(first_listing(online), on="shop_id", how="left")
-        .join(listing_counts(online, months), on=["shop_id", "report_month"], how="left")
-        .join(seller_gmv(valid, months), on=["seller_id", "report_month"], how="left")
+        shops.join(seller_gmv(valid, months), on=["seller_id", "report_month"], how="left")
         .select(
             "report_month",
             *SHOP_COLUMNS,
