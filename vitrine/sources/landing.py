@@ -12,8 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.sources.csv_extracts import LATIN1, read_csv_text
 from vitrine.sources.storage import path_exists
@@ -51,8 +50,8 @@ def land_extract_snapshot(
 ) -> DataFrame:
     """Land ``<source_dir>/<name>.csv`` for each extract; return (extract, status, rows).
 
-    Records are counted by an observation on the landing write, so each file is parsed
-    once; a quoted line break does not start a record.
+    Each file is parsed once; records are counted from the landed Parquet footers, and a
+    quoted line break does not start a record.
     """
     results = []
     for extract in extracts:
@@ -60,14 +59,9 @@ def land_extract_snapshot(
         if not path_exists(spark, source):
             results.append((extract.name, "missing", None))
             continue
-        observation = Observation(f"landed_{extract.name}")
-        frame = read_csv_text(spark, source, extract.encoding)
-        (
-            frame.observe(observation, F.count(F.lit(1)).alias("rows"))
-            .write.mode("errorifexists")
-            .parquet(landed_path(snapshot_root, snapshot_date, extract.name))
-        )
-        results.append((extract.name, "landed", int(observation.get["rows"])))
+        target = landed_path(snapshot_root, snapshot_date, extract.name)
+        read_csv_text(spark, source, extract.encoding).write.mode("errorifexists").parquet(target)
+        results.append((extract.name, "landed", spark.read.parquet(target).count()))
     return spark.createDataFrame(results, "extract string, status string, rows bigint")
 
 
