@@ -121,3 +121,27 @@ def test_many_months_equal_single_months(spark, months):
     for m in months:
         separately += scorecard.shop_scorecards(tables, [m], PARAMS.managers).collect()
     assert sorted(together) == sorted(separately)
+
+
+def test_fresh_sales_as_one_row_in_manager_order(spark):
+    row = kpis.fresh_sales_row(marketplace(spark), PARAMS)
+    assert row.columns == ["Ana", "Zoé", "Lee"]
+    assert tuple(row.first()) == (2, 5, 0)
+
+
+def test_column_helpers_handle_dotted_names(spark):
+    from vitrine.operators.columns import constant_column, rename_columns, select_columns
+
+    frame = spark.createDataFrame([("p1", "s1", "x")], ["_id", "shop._id", "Order number"])
+    picked = rename_columns(select_columns(frame, ["shop._id", "_id"]), {"shop._id": "shop_id", "absent": "y"})
+    assert picked.columns == ["shop_id", "_id"]
+    assert constant_column(picked, "sold_2m").first()["sold_2m"] == ""
+
+
+def test_month_slices_union_to_the_two_month_filter(spark):
+    from vitrine.operators.filters import month_slice, union_months, valid_order_lines
+
+    lines = valid_order_lines(marketplace(spark).order_lines)
+    both = month_slice(lines, "ordered_at", [PARAMS.previous, PARAMS.month])
+    stacked = union_months([month_slice(lines, "ordered_at", [m]) for m in (PARAMS.previous, PARAMS.month)])
+    assert sorted(both.collect()) == sorted(stacked.collect())

@@ -35,13 +35,14 @@ def month_of_index(index: Column) -> Column:
     return F.make_date(F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1))
 
 
-def _scope(report_months: Sequence[date]) -> tuple[list[int], list[int]]:
+def report_scope(report_months: Sequence[date]) -> tuple[list[int], list[int]]:
+    """Month indexes of the reporting months, and of those months plus the ones before."""
     keys = sorted({month_index_of(m) for m in report_months})
     scope = sorted(set(keys) | {k - 1 for k in keys})
     return keys, scope
 
 
-def _this_and_next(index: Column) -> Column:
+def this_and_next_month(index: Column) -> Column:
     """Each row once as its own month's row and once as the following month's."""
     return F.explode(
         F.array(
@@ -60,34 +61,39 @@ def first_listing(online: DataFrame) -> DataFrame:
     )
 
 
-def first_listing_with_product(online: DataFrame) -> DataFrame:
-    """Per shop, the earliest online listing's ``created_at`` and ``product_id``.
+def first_per_key(frame: DataFrame, key: str, order: str, carry: Sequence[str]) -> DataFrame:
+    """Top one per group: for each ``key``, the ``order`` value that sorts first (nulls
+    last) and the ``carry`` columns of that row (the smallest ones on ties).
 
-    A single ``min`` over a struct keeps this a partial aggregate: listings with a null
-    ``created_at`` sort after all dated ones, so they are picked only when nothing is dated.
+    A single ``min`` over a struct keeps this a partial aggregate, so a key holding a
+    large share of the rows sends one row per task to the shuffle; a null ``order`` sorts
+    after every value, so it is picked only when the group has nothing else.
     """
-    best = F.min(F.struct(F.col("created_at").isNull().alias("undated"), "created_at", "product_id"))
-    return (
-        online.where(F.col("shop_id").isNotNull())
-        .groupBy("shop_id")
-        .agg(best.alias("best"))
-        .select("shop_id", F.col("best.created_at").alias("first_listed_at"), F.col("best.product_id").alias("product_id"))
+    best = F.min(F.struct(F.col(order).isNull().alias("_missing"), order, *carry))
+    return frame.groupBy(key).agg(best.alias("_best")).select(
+        key, *[F.col(f"_best.{c}").alias(c) for c in (order, *carry)]
     )
 
 
+def first_listing_with_product(online: DataFrame) -> DataFrame:
+    """Per shop, the earliest online listing's ``created_at`` and ``product_id``."""
+    first = first_per_key(online.where(F.col("shop_id").isNotNull()), "shop_id", "created_at", ["product_id"])
+    return first.select("shop_id", F.col("created_at").alias("first_listed_at"), "product_id")
+
+
 def listing_counts(online: DataFrame, report_months: Sequence[date]) -> DataFrame:
     """Per (shop, reporting month): online listings with a SKU created in the month
     (``listings_m``) and in the month before (``listings_prev``); repeats count.
 
     A shop with listings in scope but none carrying a SKU appears with zeros.
     """
-    keys, scope = _scope(report_months)
+    keys, scope = report_scope(report_months)
     created = month_index(text_year(F.col("created_at")), text_month(F.col("created_at")))
     rows = (
         online.where(F.col("shop_id").isNotNull() & F.col("created_at").isNotNull())
         .select("shop_id", created.alias("created_index"), F.col("sku").isNotNull().alias("has_sku"))
         .where(F.col("created_index").isin(scope))
-        .select("shop_id", "has_sku", _this_and_next(F.col("created_index")).alias("slot"))
+        .select("shop_id", "has_sku", this_and_next_month(F.col("created_index")).alias("slot"))
         .where(F.col("slot.report_index").isin(keys))
     )
     in_month = F.col("slot.in_month")
@@ -100,7 +106,7 @@ def listing_counts(online: DataFrame, report_months: Sequence[date]) -> DataFram
 def listing_summary(online: DataFrame, report_month: date) -> DataFrame:
     """Per shop, in one pass over online listings: the first listing over all time and
     the listings with a SKU created in ``report_month`` and in the month before."""
-    keys, _ = _scope([report_month])
+    keys, _ = report_scope([report_month])
     created = month_index(text_year(F.col("created_at")), text_month(F.col("created_at")))
     with_sku = F.col("sku").isNotNull()
     return (
@@ -122,13 +128,13 @@ def seller_gmv(valid_lines: DataFrame, report_months: Sequence[date]) -> DataFra
     Amounts are parsed only on lines inside those months; an unparseable one fails the
     job. Null amounts are skipped and a period without any amount sums to 0.
     """
-    keys, scope = _scope(report_months)
+    keys, scope = report_scope(report_months)
     sold = month_index(text_year(F.col("ordered_at")), text_month(F.col("ordered_at")))
     rows = (
         valid_lines.where(F.col("seller_id").isNotNull())
         .select("seller_id", "gmv", sold.alias("sale_index"))
         .where(F.col("sale_index").isin(scope))
-        .select("seller_id", parse_amount(F.col("gmv")).alias("amount"), _this_and_next(F.col("sale_index")).alias("slot"))
+        .select("seller_id", parse_amount(F.col("gmv")).alias("amount"), this_and_next_month(F.col("sale_index")).alias("slot"))
         .where(F.col("slot.report_index").isin(keys))
     )
     zero = F.lit(0).cast(AMOUNT_SUM_TYPE)
@@ -138,6 +144,13 @@ def seller_gmv(valid_lines: DataFrame, report_months: Sequence[date]) -> DataFra
     ).select("seller_id", month_of_index(F.col("report_index")).alias("report_month"), "gmv_m", "gmv_2m")
 
 
+def pivot_managers(frame: DataFrame, managers: Sequence[str], value: str, key: str = "manager") -> DataFrame:
+    """Per-manager values turned into one row with a column per manager, in the order of
+    ``managers``; a manager without a value shows 0. The pivot values are given, so Spark
+    needs no extra pass to discover them."""
+    return frame.groupBy().pivot(key, list(managers)).agg(F.sum(value)).fillna(0)
+
+
 def distinct_count(column: str) -> Column:
     """Exact count of distinct non-null values of ``column``."""
     return F.count_distinct(F.col(column))

@@ -77,16 +77,40 @@ def in_months(year: Column, month: Column, months: Iterable) -> Column:
     return (year * 12 + month - 1).isin(keys)
 
 
-def listed_managers(managers: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Rows of the manager lookup whose name is exactly one of ``names``."""
-    return managers.where(F.col("manager").isin(list(names))).select("am_id", "manager")
+def month_slice(frame: DataFrame, text_column: str, months: Iterable) -> DataFrame:
+    """Rows whose date text ``text_column`` names one of ``months`` (year and month read
+    from its first two ``-``-separated fields). Apply it after the row filters, so only
+    kept rows have their text parsed."""
+    text = F.col(text_column)
+    return frame.where(in_months(text_year(text), text_month(text), list(months)))
+
+
+def union_months(slices: Iterable[DataFrame]) -> DataFrame:
+    """Stack month slices, keeping repeated rows (UNION ALL by column name).
+
+    Scanning once with a filter on several months is cheaper than a union of one scan
+    per month; this is for slices that were computed separately.
+    """
+    frames = list(slices)
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame)
+    return result
+
+
+def attach_manager(shops: DataFrame, managers: DataFrame) -> DataFrame:
+    """Each shop with its manager's name looked up by ``am_id`` (null when none matches;
+    a repeated lookup row repeats the shop). The lookup is broadcast only after its
+    size is checked."""
+    lookup = broadcast_if_small(managers.select("am_id", "manager"))
+    return shops.join(lookup, on="am_id", how="left").select(*shops.columns, "manager")
 
 
 def managed_shops(shops: DataFrame, managers: DataFrame, names: Iterable[str]) -> DataFrame:
     """Shops whose account manager is on the allow-list, with the manager's name.
 
     One row per (shop, lookup row) pair with equal ``am_id``; a null ``am_id`` never
-    matches. The filtered lookup is broadcast only after its size is checked.
+    matches. The filter on the name makes the optimizer turn the lookup's outer join into
+    an inner one and push the allow-list into the lookup's scan.
     """
-    lookup = broadcast_if_small(listed_managers(managers, names))
-    return shops.join(lookup, on="am_id", how="inner").select(*shops.columns, "manager")
+    return attach_manager(shops, managers).where(F.col("manager").isin(list(names)))

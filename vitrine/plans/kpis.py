@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.periods import text_month, text_year
-from vitrine.operators.aggregates import _scope, _this_and_next, month_index, month_of_index
+from vitrine.operators.aggregates import (
+    month_index,
+    month_of_index,
+    pivot_managers,
+    report_scope,
+    this_and_next_month,
+)
 from vitrine.operators.filters import managed_shops, online_listings, valid_order_lines
 from vitrine.plans.params import ReportParams
 from vitrine.plans.sql_fragments import (
@@ -45,7 +51,7 @@ def _created_index() -> F.Column:
 
 def _lines_per_seller_sku(tables: Marketplace, months: Sequence[date], match_null_keys: bool) -> DataFrame:
     """Valid lines counted per (seller, SKU, reporting month) over each month and the one before."""
-    keys, scope = _scope(months)
+    keys, scope = report_scope(months)
     lines = valid_order_lines(tables.order_lines).where(F.col("seller_id").isNotNull())
     if not match_null_keys:
         lines = lines.where(F.col("sku").isNotNull())
@@ -56,7 +62,7 @@ def _lines_per_seller_sku(tables: Marketplace, months: Sequence[date], match_nul
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        per_month.select("seller_id", "sku", "n", _this_and_next(F.col("idx")).alias("slot"))
+        per_month.select("seller_id", "sku", "n", this_and_next_month(F.col("idx")).alias("slot"))
         .where(F.col("slot.report_index").isin(keys))
         .groupBy("seller_id", "sku", F.col("slot.report_index").alias("report_index"))
         .agg(F.sum("n").alias("lines"))
@@ -65,7 +71,7 @@ def _lines_per_seller_sku(tables: Marketplace, months: Sequence[date], match_nul
 
 def _listings_per_sku(tables: Marketplace, months: Sequence[date], match_null_keys: bool) -> DataFrame:
     """Online listings counted per (SKU, reporting month) over each month and the one before."""
-    keys, scope = _scope(months)
+    keys, scope = report_scope(months)
     online = online_listings(tables.products).where(F.col("created_at").isNotNull())
     if not match_null_keys:
         online = online.where(F.col("sku").isNotNull())
@@ -76,7 +82,7 @@ def _listings_per_sku(tables: Marketplace, months: Sequence[date], match_null_ke
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
-        per_month.select("sku", "n", _this_and_next(F.col("idx")).alias("slot"))
+        per_month.select("sku", "n", this_and_next_month(F.col("idx")).alias("slot"))
         .where(F.col("slot.report_index").isin(keys))
         .groupBy("sku", F.col("slot.report_index").alias("report_index"))
         .agg(F.sum("n").alias("listings"))
@@ -128,6 +134,11 @@ def fresh_listing_sales(tables: Marketplace, params: ReportParams, match_null_ke
     )
 
 
+def fresh_sales_row(tables: Marketplace, params: ReportParams) -> DataFrame:
+    """Fresh-listing sales as one row with a column per listed manager, in list order."""
+    return pivot_managers(fresh_listing_sales(tables, params), params.managers, "fresh_sales")
+
+
 def fresh_sales_by_shop(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Fresh-listing sales of each managed shop (its seller's pairs), zeros included.
 
@@ -142,7 +153,7 @@ def fresh_sales_by_shop(tables: Marketplace, params: ReportParams) -> DataFrame:
 
 def order_counts(order_lines: DataFrame, months: Sequence[date]) -> DataFrame:
     """Per reporting month: distinct non-null order numbers among its valid lines, 0 if none."""
-    keys, _ = _scope(months)
+    keys, _ = report_scope(months)
     counted = (
         valid_order_lines(order_lines)
         .where(F.col("order_number").isNotNull())
@@ -181,7 +192,7 @@ def kpi_rows(tables: Marketplace, months: Sequence[date], managers: Sequence[str
 def attribute_sales(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Each valid line of the two months, once per managed shop of its seller, with the
     shop and its manager; a line whose seller has none keeps one row with nulls."""
-    keys, scope = _scope([params.month])
+    keys, scope = report_scope([params.month])
     lines = (
         valid_order_lines(tables.order_lines)
         .where(_sale_index().isin(scope))
@@ -196,7 +207,7 @@ def attribute_sales(tables: Marketplace, params: ReportParams) -> DataFrame:
 def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Each valid line of the two months with the number of listings created in those
     months that carry its SKU (a null SKU matching a null SKU)."""
-    keys, scope = _scope([params.month])
+    keys, scope = report_scope([params.month])
     lines = (
         valid_order_lines(tables.order_lines).where(_sale_index().isin(scope)).select("line_id", "sku").alias("l")
     )
@@ -216,7 +227,7 @@ def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame
 
 def order_size_distribution(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Valid orders of the reporting month counted by their number of valid lines."""
-    keys, _ = _scope([params.month])
+    keys, _ = report_scope([params.month])
     sizes = (
         valid_order_lines(tables.order_lines)
         .where(F.col("order_number").isNotNull())

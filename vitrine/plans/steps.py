@@ -21,10 +21,9 @@ from vitrine.functions.periods import (
     text_year,
 )
 from vitrine.operators import aggregates
-from vitrine.operators.aggregates import _scope, month_index
 from vitrine.operators.filters import (
-    listed_managers,
     managed_shops,
+    month_slice,
     online_listings,
     valid_order_lines,
 )
@@ -50,9 +49,8 @@ def typed_order_lines(tables: Marketplace, params: ReportParams) -> DataFrame:
 
     Only kept rows are parsed; an unparseable amount among them fails the job.
     """
-    _, scope = _scope([params.month])
     year, month = text_year(F.col("ordered_at")), text_month(F.col("ordered_at"))
-    kept = valid_order_lines(tables.order_lines).where(month_index(year, month).isin(scope))
+    kept = month_slice(valid_order_lines(tables.order_lines), "ordered_at", [params.previous, params.month])
     return kept.select(
         "line_id",
         "order_number",
