@@ -84,3 +84,14 @@ def test_merge_resumes_after_a_stop(spark, sf0001, scratch):
     assert sorted(merged.collect()) == sorted(incremental_merge.current_table(spark, straight).collect())
     assert merged.count() == lines.select("line_id").distinct().count()
     assert merged.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_daily_and_monthly_merge_steps_agree(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "order_lines").where(F.col("synced_at") < F.lit("2016-04-01"))
+    daily = os.path.join(scratch, "daily")
+    monthly = os.path.join(scratch, "monthly")
+    incremental_merge.merge_landing_days(spark, lines, daily, step="day")
+    incremental_merge.merge_landing_days(spark, lines, monthly)
+    assert sorted(incremental_merge.current_table(spark, daily).collect()) == sorted(
+        incremental_merge.current_table(spark, monthly).collect()
+    )

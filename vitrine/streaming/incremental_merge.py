@@ -3,29 +3,37 @@
 Landing batches are the UTC calendar days of ``synced_at``, merged in date order: a new
 ``line_id`` is inserted, an existing one is replaced by the incoming row with the latest
 ``synced_at``, and an identical copy changes nothing. Keeping, per ``line_id``, the row
-with the latest ``synced_at`` is the same whichever way consecutive days are grouped,
-so each merge step takes the pending days of one calendar month of landing at once.
-
-Each step writes a new version of the target and then a write-once progress marker
-naming that version and the last merged day; a restart resumes after that day, so a
-stop after any step followed by a restart gives the same final table, and re-running
-days already merged is a no-op.
+with the latest ``synced_at`` gives the same table whichever way consecutive days are
+grouped, so a merge step may take one landing day or all pending days of a landing
+month (the default, which keeps the number of steps small when catching up).
+
+The target is partitioned by order month (:class:`~vitrine.sinks.month_table.MonthTable`).
+A step rewrites only the months it touches: those of its incoming rows and those holding
+older copies of their line ids, found with a semi join on the ``line_id`` column alone.
+After the months are committed, a write-once progress marker records the last merged
+day; a restart resumes after it. Replaying a step whose marker was not written merges
+the same rows again, which changes nothing, so a stop anywhere gives the same final
+table, and re-running days already merged is a no-op.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.periods import utc_date
+from vitrine.sinks.month_table import MonthTable
 from vitrine.sources.storage import list_dir_names, read_text_file, write_text_file
+from vitrine.sources.tables import SCHEMAS
 
 _MARKER_DIGITS = 8
 
+# Order month used for rows whose order date text cannot be read as a month.
+UNDATED_MONTH = date(1970, 1, 1)
+
 
 def _progress(spark: SparkSession, root: str) -> dict | None:
     markers = sorted(n for n in list_dir_names(spark, f"{root}/_progress") if n.endswith(".json"))
@@ -34,6 +42,19 @@ def _progress(spark: SparkSession, root: str) -> dict | None:
     return json.loads(read_text_file(spark, f"{root}/_progress/{markers[-1]}")) | {"sequence": len(markers)}
 
 
+def _target(spark: SparkSession, root: str) -> MonthTable:
+    return MonthTable(spark, f"{root}/table", SCHEMAS["order_lines"])
+
+
+def order_month(text: F.Column) -> F.Column:
+    """Partition month of an order line: the month its order date text names, or
+    :data:`UNDATED_MONTH` when the text does not name one (the merge never fails on it)."""
+    fields = F.split(text, "-")
+    year, month = F.get(fields, 0).try_cast("int"), F.get(fields, 1).try_cast("int")
+    valid = year.between(1, 9999) & month.between(1, 12)
+    return F.when(valid, F.make_date(year, month, F.lit(1))).otherwise(F.lit(UNDATED_MONTH))
+
+
 def latest_per_line(rows: DataFrame) -> DataFrame:
     """One row per ``line_id``: the one with the latest ``synced_at`` (any copy on ties).
 
@@ -47,40 +68,58 @@ def latest_per_line(rows: DataFrame) -> DataFrame:
 
 def current_table(spark: SparkSession, root: str) -> DataFrame | None:
     """The merged table as of the last completed step, or None before the first."""
-    progress = _progress(spark, root)
-    if progress is None:
+    if _progress(spark, root) is None:
         return None
-    return spark.read.parquet(f"{root}/version={progress['version']}")
+    return _target(spark, root).read().drop("report_month")
 
 
-def merge_landing_days(spark: SparkSession, order_lines: DataFrame, root: str, max_steps: int | None = None) -> date | None:
+def _merge_step(spark: SparkSession, target: MonthTable, incoming: DataFrame, columns) -> None:
+    incoming = incoming.withColumn("report_month", order_month(F.col("ordered_at")))
+    current = target.read()
+    holding = current.join(incoming.select("line_id"), on="line_id", how="left_semi").select("report_month")
+    touched = sorted(
+        r["report_month"] for r in incoming.select("report_month").unionByName(holding).distinct().collect()
+    )
+    if not touched:
+        return
+    combined = current.where(F.col("report_month").isin(touched)).unionByName(incoming)
+    merged = latest_per_line(combined.drop("report_month")).select(*columns)
+    target.publish(merged.withColumn("report_month", order_month(F.col("ordered_at"))), touched, count_rows=False)
+
+
+def merge_landing_days(
+    spark: SparkSession,
+    order_lines: DataFrame,
+    root: str,
+    max_steps: int | None = None,
+    step: str = "month",
+) -> date | None:
     """Merge every landing day after the last merged one into the table at ``root``.
 
-    Returns the last merged day. ``max_steps`` bounds the number of merge steps run
-    (a month of landing days each), to spread a long catch-up over several runs.
+    ``step`` is ``"day"`` (one landing day per step) or ``"month"`` (the pending days of
+    one landing month per step). ``max_steps`` bounds the steps run, to spread a long
+    catch-up over several runs. Returns the last merged day.
     """
+    if step not in ("day", "month"):
+        raise ValueError("step must be 'day' or 'month'")
     progress = _progress(spark, root)
     last_day = date.fromisoformat(progress["last_day"]) if progress else None
     landed = order_lines.withColumn("_landing_day", utc_date(F.col("synced_at")))
     pending = landed if last_day is None else landed.where(F.col("_landing_day") > F.lit(last_day))
-    # The pending landing months, in order: bounded by the calendar, not by the data.
-    months = sorted(
-        r["m"] for r in pending.select(F.trunc("_landing_day", "month").alias("m")).distinct().collect()
+    unit = F.col("_landing_day") if step == "day" else F.trunc("_landing_day", "month")
+    # The pending landing days or months and their last day, in order: bounded by the
+    # calendar, not by the data.
+    units = sorted(
+        (r["u"], r["last"]) for r in pending.groupBy(unit.alias("u")).agg(F.max("_landing_day").alias("last")).collect()
     )
     sequence = progress["sequence"] if progress else 0
-    for step, month in enumerate(months):
-        if max_steps is not None and step >= max_steps:
+    target = _target(spark, root)
+    for done, (current_unit, step_last) in enumerate(units):
+        if max_steps is not None and done >= max_steps:
             break
-        batch = pending.where(F.trunc("_landing_day", "month") == F.lit(month))
-        step_last = batch.agg(F.max("_landing_day")).first()[0]
-        incoming = batch.drop("_landing_day")
-        current = current_table(spark, root)
-        combined = incoming if current is None else current.unionByName(incoming)
-        version = f"{sequence:0{_MARKER_DIGITS}d}-{uuid.uuid4().hex[:8]}"
-        latest_per_line(combined).select(*order_lines.columns).write.mode("errorifexists").parquet(
-            f"{root}/version={version}"
-        )
-        record = {"version": version, "last_day": step_last.isoformat()}
+        batch = pending.where(unit == F.lit(current_unit))
+        _merge_step(spark, target, batch.drop("_landing_day"), order_lines.columns)
+        record = {"last_day": step_last.isoformat()}
         write_text_file(spark, f"{root}/_progress/{sequence:0{_MARKER_DIGITS}d}.json", json.dumps(record))
         sequence += 1
         last_day = step_last
