@@ -61,6 +61,8 @@ PAIRS = {
     "late_arrivals_by_month": history.LATE_ARRIVALS_BY_MONTH_SQL,
     "restate_late_months": history.RESTATE_LATE_MONTHS_SQL,
     "heavy_hitter_sellers": history.HEAVY_HITTER_SELLERS_SQL,
+    "seller_reactivation": history.SELLER_REACTIVATION_SQL,
+    "kpi_sheet_rows": kpis.KPI_SHEET_ROWS_SQL,
     "stream_closed_month_order_count": order_stream.STREAM_CLOSED_MONTH_ORDER_COUNT_SQL,
     "stream_daily_gmv": order_stream.STREAM_DAILY_GMV_SQL,
     "stream_seller_month_gmv": order_stream.STREAM_SELLER_MONTH_GMV_SQL,

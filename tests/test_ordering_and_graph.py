@@ -60,3 +60,26 @@ def test_linked_shop_groups_cover_every_shop(spark, sf001):
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("n"), F.max("group_size").alias("size"))
     assert sizes.where("n != size").count() == 0
     assert groups.where("group_id > shop_id").count() == 0
+
+
+def test_shop_groups_match_union_find_on_the_tables(spark, sf001):
+    from vitrine.plans import jobs
+
+    shops = spark.read.parquet(f"{sf001}/shops.parquet").select("shop_id", "seller_id").collect()
+    products = (
+        spark.read.parquet(f"{sf001}/products.parquet")
+        .where("created_by is not null and shop_id is not null")
+        .select("shop_id", "created_by")
+        .distinct()
+        .collect()
+    )
+    known = {s["shop_id"] for s in shops}
+    edges = [("s:" + s["shop_id"], "o:" + s["seller_id"]) for s in shops]
+    edges += [("s:" + p["shop_id"], "c:" + p["created_by"]) for p in products if p["shop_id"] in known]
+    component = _brute_force(edges)
+    members = {}
+    for shop in known:
+        members.setdefault(component["s:" + shop], []).append(shop)
+    expected = {shop: (min(m), len(m)) for m in members.values() for shop in m}
+    got = {r["shop_id"]: (r["group_id"], r["group_size"]) for r in jobs.linked_shop_groups(spark, sf001).collect()}
+    assert got == expected

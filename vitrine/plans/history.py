@@ -585,3 +585,38 @@ WITH c AS (
 t AS (SELECT *, n / sum(n) OVER (PARTITION BY sale_month) AS share FROM c)
 SELECT sale_month, seller_id, CAST(share AS DOUBLE) AS share FROM t WHERE share >= 0.05
 """
+
+
+def seller_reactivation(tables: Marketplace, min_idle_months: int = 3) -> DataFrame:
+    """Seller-months with valid sales after at least ``min_idle_months`` calendar months
+    without any, with the length of the gap, for account managers to follow up.
+
+    Sales are first reduced to one row per (seller, month), so the window over a seller's
+    active months is bounded by the calendar however many lines the seller has.
+    """
+    active = (
+        valid_order_lines(tables.order_lines)
+        .where(F.col("seller_id").isNotNull())
+        .select("seller_id", month_start(F.col("ordered_at")).alias("sale_month"))
+        .distinct()
+    )
+    index = F.year("sale_month") * 12 + F.month("sale_month")
+    previous = F.lag(index).over(Window.partitionBy("seller_id").orderBy("sale_month"))
+    gaps = active.withColumn("idle_months", (index - previous - 1).cast("int"))
+    return gaps.where(F.col("idle_months") >= min_idle_months).select("seller_id", "sale_month", "idle_months")
+
+
+SELLER_REACTIVATION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT seller_id, {month_start_of('ordered_at')} AS sale_month
+    FROM order_lines WHERE {VALID_LINE} AND seller_id IS NOT NULL
+),
+gaps AS (
+    SELECT seller_id, sale_month,
+           year(sale_month) * 12 + month(sale_month)
+           - lag(year(sale_month) * 12 + month(sale_month)) OVER (PARTITION BY seller_id ORDER BY sale_month) - 1
+           AS idle_months
+    FROM active
+)
+SELECT seller_id, sale_month, CAST(idle_months AS INTEGER) AS idle_months FROM gaps WHERE idle_months >= 3
+"""

@@ -406,3 +406,14 @@ def next_month_gmv_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_sale_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recent online listings scored by their chance of selling within sixty days."""
     return models.listing_sale_scores(_tables(spark, tables_dir), EXTRACT_DATE)
+
+
+def seller_reactivation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers selling again after three or more months without valid sales."""
+    return history.seller_reactivation(_tables(spark, tables_dir))
+
+
+def kpi_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI history as one row per month with a column per listed manager."""
+    months = month_range(HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
+    return kpis.kpi_sheet_rows(_tables(spark, tables_dir), months, REPORT_MANAGERS)

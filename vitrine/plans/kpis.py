@@ -139,6 +139,17 @@ def fresh_sales_row(tables: Marketplace, params: ReportParams) -> DataFrame:
     return pivot_managers(fresh_listing_sales(tables, params), params.managers, "fresh_sales")
 
 
+def kpi_sheet_rows(tables: Marketplace, months: Sequence[date], managers: Sequence[str]) -> DataFrame:
+    """The KPIs in the monthly report's sheet layout: one row per reporting month with a
+    fresh-listing sales column per listed manager, in list order, and the order count."""
+    fresh = fresh_listing_sales_by_month(tables, months, managers)
+    per_month = fresh.groupBy("report_month").pivot("manager", list(managers)).agg(F.sum("fresh_sales")).fillna(0)
+    counts = order_counts(tables.order_lines, months)
+    return per_month.join(counts, on="report_month", how="inner").select(
+        "report_month", *[F.col(f"`{m}`").cast("bigint").alias(m) for m in managers], "order_count"
+    )
+
+
 def fresh_sales_by_shop(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Fresh-listing sales of each managed shop (its seller's pairs), zeros included.
 
@@ -340,3 +351,13 @@ PUBLISH_KPI_HISTORY_SQL = f"""
 SELECT * FROM ({MONTHLY_KPIS_SQL})
 WHERE report_month IN (DATE '2018-01-01', DATE '2018-02-01', DATE '2018-03-01')
 """
+
+KPI_SHEET_ROWS_SQL = f"""
+WITH k AS ({MONTHLY_KPIS_SQL})
+SELECT report_month,
+       max(value) FILTER (WHERE metric = 'fresh_listing_sales' AND manager = 'Inès') AS "Inès",
+       max(value) FILTER (WHERE metric = 'fresh_listing_sales' AND manager = 'Zoé') AS "Zoé",
+       max(value) FILTER (WHERE metric = 'fresh_listing_sales' AND manager = 'Gaël') AS "Gaël",
+       max(value) FILTER (WHERE metric = 'order_count') AS order_count
+FROM k GROUP BY report_month
+"""
