@@ -50,3 +50,19 @@ def left_join_keep_unmatched(
         unmatched = unmatched.withColumn(column, F.lit(None).cast(right.schema[column].dataType))
     ordered = [*left.columns, *[c for c in right_columns if c not in left.columns]]
     return matched.select(*ordered).unionByName(unmatched.select(*ordered))
+
+
+def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, with rows whose key is null kept out of
+    the shuffle.
+
+    Null keys never match, yet a shuffled join would hash every one of them into the same
+    task; those rows bypass the join and get nulls for ``right``'s columns instead.
+    """
+    extra = [c for c in right.columns if c != key]
+    matched = left.where(F.col(key).isNotNull()).join(right, on=key, how="left")
+    unmatched = left.where(F.col(key).isNull())
+    for column in extra:
+        unmatched = unmatched.withColumn(column, F.lit(None).cast(right.schema[column].dataType))
+    ordered = [*left.columns, *[c for c in extra if c not in left.columns]]
+    return matched.select(*ordered).unionByName(unmatched.select(*ordered))

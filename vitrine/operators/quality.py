@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import is_amount_text
 from vitrine.operators.filters import is_online, valid_order_lines
+from vitrine.operators.joins import left_join_skipping_null_keys
 
 
 def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
@@ -62,8 +63,7 @@ def orphan_order_lines(order_lines: DataFrame, products: DataFrame, shops: DataF
     )
     lines = order_lines.select("line_id", "sku", "seller_id")
     flagged = (
-        lines.join(skus, on="sku", how="left")
-        .join(sellers, on="seller_id", how="left")
+        left_join_skipping_null_keys(left_join_skipping_null_keys(lines, skus, "sku"), sellers, "seller_id")
         .select(
             "line_id",
             "sku",

@@ -27,6 +27,7 @@ from vitrine.operators.aggregates import (
     this_and_next_month,
 )
 from vitrine.operators.filters import managed_shops, online_listings, valid_order_lines
+from vitrine.operators.joins import left_join_skipping_null_keys
 from vitrine.plans.params import ReportParams
 from vitrine.plans.sql_fragments import (
     MANAGED_SHOPS_CTE,
@@ -210,7 +211,7 @@ def attribute_sales(tables: Marketplace, params: ReportParams) -> DataFrame:
         .select("line_id", "order_number", "sku", "seller_id", "gmv")
     )
     shops = managed_shops(tables.shops, tables.managers, params.managers).select("seller_id", "shop_id", "manager")
-    return lines.join(shops, on="seller_id", how="left").select(
+    return left_join_skipping_null_keys(lines, shops, "seller_id").select(
         "line_id", "order_number", "sku", "seller_id", "gmv", "shop_id", "manager"
     )
 
@@ -219,20 +220,20 @@ def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame
     """Each valid line of the two months with the number of listings created in those
     months that carry its SKU (a null SKU matching a null SKU)."""
     keys, scope = report_scope([params.month])
-    lines = (
-        valid_order_lines(tables.order_lines).where(_sale_index().isin(scope)).select("line_id", "sku").alias("l")
-    )
+    lines = valid_order_lines(tables.order_lines).where(_sale_index().isin(scope)).select("line_id", "sku")
     listings = (
         online_listings(tables.products)
         .where(_created_index().isin(scope))
         .groupBy("sku")
         .agg(F.count(F.lit(1)).alias("n"))
-        .alias("f")
     )
-    return lines.join(listings, F.col("l.sku").eqNullSafe(F.col("f.sku")), "left").select(
-        F.col("l.line_id").alias("line_id"),
-        F.col("l.sku").alias("sku"),
-        F.coalesce(F.col("f.n"), F.lit(0)).cast("bigint").alias("fresh_matches"),
+    # Lines without a SKU all match the same group, the fresh listings without a SKU; its
+    # size is a single number, so those lines skip the join instead of piling into one task.
+    null_matches = listings.where(F.col("sku").isNull()).select("n").first()
+    with_sku = lines.where(F.col("sku").isNotNull()).join(listings.where(F.col("sku").isNotNull()), "sku", "left")
+    without_sku = lines.where(F.col("sku").isNull()).withColumn("n", F.lit(null_matches[0] if null_matches else 0))
+    return with_sku.unionByName(without_sku.select(*with_sku.columns)).select(
+        "line_id", "sku", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("fresh_matches")
     )
 
 
