@@ -95,3 +95,26 @@ def test_daily_and_monthly_merge_steps_agree(spark, sf0001, scratch):
     assert sorted(incremental_merge.current_table(spark, daily).collect()) == sorted(
         incremental_merge.current_table(spark, monthly).collect()
     )
+
+
+def test_closed_rows_are_published_once_their_bound_has_passed(spark, sf0001, scratch):
+    from vitrine.functions.periods import close_timestamp, day_bound_timestamp
+
+    parts = _land_in_parts(spark, sf0001, os.path.join(scratch, "parts"), 4)
+    landing = os.path.join(scratch, "landing")
+    _files_of(parts, landing)
+    lines = read_table(spark, sf0001, "order_lines")
+    clock = lines.agg(F.max("synced_at")).first()[0]
+
+    months = order_stream.run_closed_month_order_counts(spark, landing, os.path.join(scratch, "m"), 1)
+    everything = order_stream.run_to_end(months)
+    closed = order_stream.closed_rows(months)
+    expected = everything.where(close_timestamp(F.col("sale_month")) <= F.lit(clock))
+    assert sorted(closed.collect()) == sorted(expected.collect())
+    assert closed.count() < everything.count()
+
+    days = order_stream.run_daily_valid_gmv(spark, landing, os.path.join(scratch, "d"), 1)
+    everything = order_stream.run_to_end(days)
+    closed = order_stream.closed_rows(days)
+    expected = everything.where(day_bound_timestamp(F.col("sale_date"), 4) <= F.lit(clock))
+    assert sorted(closed.collect()) == sorted(expected.collect())

@@ -17,11 +17,18 @@ month-partitioned result table (:class:`~vitrine.sinks.month_table.MonthTable`),
 rewriting only the months the batch touched. A restarted query resumes from its
 checkpoint: Spark replays an unfinished batch, and replaying an upsert gives the same
 table, so nothing is lost or counted twice.
+
+The month and day views also publish what has closed: each result row keeps the latest
+landing time among its counted lines, the largest of those is the landing clock, and
+after every micro-batch the rows whose bound the clock has passed are published to a
+second table, ``closed``, month by month, republishing a month only when its closed
+rows changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,18 +75,53 @@ def upsert_months(table: MonthTable, updates: DataFrame, keys: Sequence[str]) ->
     table.publish(kept.unionByName(updates.select(*current.columns)), months)
 
 
-def _run(query_df: DataFrame, table: MonthTable, keys: Sequence[str], checkpoint: str, trigger_once: bool):
+@dataclass(frozen=True)
+class StreamRun:
+    """A started stream, its result table and, for views with a lateness bound, the
+    table of closed rows."""
+
+    query: object
+    table: MonthTable
+    closed: MonthTable | None = None
+
+
+def publish_closed(table: MonthTable, closed: MonthTable, bound: Callable[[], F.Column]) -> None:
+    """Publish to ``closed`` the rows of ``table`` whose ``bound`` the landing clock (the
+    latest ``last_landed`` in ``table``) has reached, for the months whose closed rows
+    changed since the last publication."""
+    current = table.read()
+    clock = current.agg(F.max("last_landed")).first()[0]
+    if clock is None:
+        return
+    now_closed = current.where(bound() <= F.lit(clock))
+    before = closed.read()
+    changed = now_closed.exceptAll(before).unionByName(before.exceptAll(now_closed)).select("report_month")
+    months = sorted(r["report_month"] for r in changed.distinct().collect())
+    if months:
+        closed.publish(now_closed.where(F.col("report_month").isin(months)), months, count_rows=False)
+
+
+def _run(
+    query_df: DataFrame,
+    run: StreamRun,
+    keys: Sequence[str],
+    checkpoint: str,
+    trigger_once: bool,
+    bound: Callable[[], F.Column] | None = None,
+) -> StreamRun:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            upsert_months(table, batch, keys)
+            upsert_months(run.table, batch, keys)
         finally:
             batch.unpersist()
+        if run.closed is not None and bound is not None:
+            publish_closed(run.table, run.closed, bound)
 
     writer = query_df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return StreamRun(writer.start(), run.table, run.closed)
 
 
 def _table(spark: SparkSession, root: str, fields: Sequence[T.StructField]) -> MonthTable:
@@ -98,8 +140,8 @@ def closed_month_order_counts(lines: DataFrame, cutoff_day: int = 5) -> DataFram
     return (
         counted.dropDuplicates(["sale_month", "order_number"])
         .groupBy("sale_month")
-        .agg(F.count(F.lit(1)).alias("order_count"))
-        .select(F.col("sale_month").alias("report_month"), "sale_month", "order_count")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.max("synced_at").alias("last_landed"))
+        .select(F.col("sale_month").alias("report_month"), "sale_month", "order_count", "last_landed")
     )
 
 
@@ -117,6 +159,7 @@ def daily_valid_gmv(lines: DataFrame, grace_days: int = DAILY_GRACE_DAYS) -> Dat
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(parse_amount(F.col("gmv"))), F.lit(0)).cast(AMOUNT_SUM_TYPE).alias("gmv"),
+            F.max("synced_at").alias("last_landed"),
         )
         .withColumn("report_month", F.trunc("sale_date", "month"))
     )
@@ -140,11 +183,16 @@ def seller_month_gmv(lines: DataFrame) -> DataFrame:
     )
 
 
-MONTH_COUNT_FIELDS = (T.StructField("sale_month", T.DateType()), T.StructField("order_count", T.LongType()))
+MONTH_COUNT_FIELDS = (
+    T.StructField("sale_month", T.DateType()),
+    T.StructField("order_count", T.LongType()),
+    T.StructField("last_landed", T.TimestampType()),
+)
 DAILY_FIELDS = (
     T.StructField("sale_date", T.DateType()),
     T.StructField("lines", T.LongType()),
     T.StructField("gmv", T.DecimalType(28, 2)),
+    T.StructField("last_landed", T.TimestampType()),
 )
 SELLER_MONTH_FIELDS = (
     T.StructField("seller_id", T.StringType()),
@@ -155,40 +203,74 @@ SELLER_MONTH_FIELDS = (
 
 
 def run_closed_month_order_counts(
-    spark: SparkSession, source: str, output_root: str, max_files_per_trigger: int | None = None, trigger_once: bool = True
-):
-    """Start the closed-month order count stream; returns the query and the result table."""
-    table = _table(spark, f"{output_root}/table", MONTH_COUNT_FIELDS)
-    plan = closed_month_order_counts(order_lines_stream(spark, source, max_files_per_trigger))
-    return _run(plan, table, ["sale_month"], f"{output_root}/_checkpoint", trigger_once), table
+    spark: SparkSession,
+    source: str,
+    output_root: str,
+    max_files_per_trigger: int | None = None,
+    trigger_once: bool = True,
+    cutoff_day: int = 5,
+) -> StreamRun:
+    """Start the closed-month order count stream, with its result and closed tables."""
+    run = StreamRun(
+        None,
+        _table(spark, f"{output_root}/table", MONTH_COUNT_FIELDS),
+        _table(spark, f"{output_root}/closed", MONTH_COUNT_FIELDS),
+    )
+    plan = closed_month_order_counts(order_lines_stream(spark, source, max_files_per_trigger), cutoff_day)
+
+    def bound() -> F.Column:
+        return close_timestamp(F.col("sale_month"), cutoff_day)
+
+    return _run(plan, run, ["sale_month"], f"{output_root}/_checkpoint", trigger_once, bound)
 
 
 def run_daily_valid_gmv(
-    spark: SparkSession, source: str, output_root: str, max_files_per_trigger: int | None = None, trigger_once: bool = True
-):
-    """Start the daily GMV stream; returns the query and the result table."""
-    table = _table(spark, f"{output_root}/table", DAILY_FIELDS)
-    plan = daily_valid_gmv(order_lines_stream(spark, source, max_files_per_trigger))
-    return _run(plan, table, ["sale_date"], f"{output_root}/_checkpoint", trigger_once), table
+    spark: SparkSession,
+    source: str,
+    output_root: str,
+    max_files_per_trigger: int | None = None,
+    trigger_once: bool = True,
+    grace_days: int = DAILY_GRACE_DAYS,
+) -> StreamRun:
+    """Start the daily GMV stream, with its result and closed tables."""
+    run = StreamRun(
+        None,
+        _table(spark, f"{output_root}/table", DAILY_FIELDS),
+        _table(spark, f"{output_root}/closed", DAILY_FIELDS),
+    )
+    plan = daily_valid_gmv(order_lines_stream(spark, source, max_files_per_trigger), grace_days)
+
+    def bound() -> F.Column:
+        return day_bound_timestamp(F.col("sale_date"), grace_days + 1)
+
+    return _run(plan, run, ["sale_date"], f"{output_root}/_checkpoint", trigger_once, bound)
 
 
 def run_seller_month_gmv(
     spark: SparkSession, source: str, output_root: str, max_files_per_trigger: int | None = None, trigger_once: bool = True
-):
-    """Start the seller-by-month GMV stream; returns the query and the result table."""
-    table = _table(spark, f"{output_root}/table", SELLER_MONTH_FIELDS)
+) -> StreamRun:
+    """Start the seller-by-month GMV stream, with its result table."""
+    run = StreamRun(None, _table(spark, f"{output_root}/table", SELLER_MONTH_FIELDS))
     plan = seller_month_gmv(order_lines_stream(spark, source, max_files_per_trigger))
-    return _run(plan, table, ["seller_id", "sale_month"], f"{output_root}/_checkpoint", trigger_once), table
+    return _run(plan, run, ["seller_id", "sale_month"], f"{output_root}/_checkpoint", trigger_once)
+
 
+def _view(table: MonthTable) -> DataFrame:
+    frame = table.read()
+    return frame.drop(*[c for c in ("report_month", "last_landed") if c in frame.columns])
 
-def run_to_end(started) -> DataFrame:
+
+def run_to_end(run: StreamRun) -> DataFrame:
     """Wait for an available-now query to finish and return its result table's rows."""
-    query, table = started
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return table.read().drop("report_month")
+    run.query.awaitTermination()
+    if run.query.exception() is not None:
+        raise run.query.exception()
+    return _view(run.table)
+
 
+def closed_rows(run: StreamRun) -> DataFrame:
+    """The rows a stream has published as closed."""
+    return _view(run.closed)
 
 
 _MONTH = month_start_of("ordered_at")
