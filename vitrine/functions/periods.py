@@ -73,6 +73,19 @@ def month_start(text: Column) -> Column:
     return F.make_date(text_year(text), text_month(text), F.lit(1))
 
 
+# Month given to rows whose date text does not name a month, when rows are stored by month.
+UNDATED_MONTH = date(1970, 1, 1)
+
+
+def month_or_undated(text: Column) -> Column:
+    """First day of the month a date text names, or :data:`UNDATED_MONTH` when it names
+    none; used to store rows by month without ever failing on a malformed text."""
+    fields = F.split(text, "-")
+    year, month = F.get(fields, 0).try_cast("int"), F.get(fields, 1).try_cast("int")
+    valid = year.between(1, 9999) & month.between(1, 12)
+    return F.when(valid, F.make_date(year, month, F.lit(1))).otherwise(F.lit(UNDATED_MONTH))
+
+
 def text_date(text: Column) -> Column:
     """The date in the first ten characters of a timestamp text."""
     return F.substring(text, 1, 10).cast("date")

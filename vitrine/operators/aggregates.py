@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.parsing import parse_amount
 from vitrine.functions.periods import text_month, text_year
+from vitrine.operators.filters import prune_order_months
 
 AMOUNT_SUM_TYPE = "decimal(28,2)"
 
@@ -42,6 +43,12 @@ def report_scope(report_months: Sequence[date]) -> tuple[list[int], list[int]]:
     return keys, scope
 
 
+def months_in_scope(report_months: Sequence[date]) -> list[date]:
+    """The reporting months and the months before them, as first days of months."""
+    _, scope = report_scope(report_months)
+    return [date(k // 12, k % 12 + 1, 1) for k in scope]
+
+
 def this_and_next_month(index: Column) -> Column:
     """Each row once as its own month's row and once as the following month's."""
     return F.explode(
@@ -131,7 +138,8 @@ def seller_gmv(valid_lines: DataFrame, report_months: Sequence[date]) -> DataFra
     keys, scope = report_scope(report_months)
     sold = month_index(text_year(F.col("ordered_at")), text_month(F.col("ordered_at")))
     rows = (
-        valid_lines.where(F.col("seller_id").isNotNull())
+        prune_order_months(valid_lines, months_in_scope(report_months))
+        .where(F.col("seller_id").isNotNull())
         .select("seller_id", "gmv", sold.alias("sale_index"))
         .where(F.col("sale_index").isin(scope))
         .select("seller_id", parse_amount(F.col("gmv")).alias("amount"), this_and_next_month(F.col("sale_index")).alias("slot"))

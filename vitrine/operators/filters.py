@@ -12,8 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.periods import month_start, text_month, text_year
+from vitrine.functions.periods import UNDATED_MONTH, month_start, text_month, text_year
 from vitrine.operators.joins import broadcast_if_small
+from vitrine.sources.tables import ORDER_MONTH_COLUMN
 
 # Listing statuses of products that went online (sold-out and removed ones included).
 ONLINE_STATUSES = ("accepted", "published", "awaiting_crop", "removed", "removed_by_seller", "sold_out")
@@ -71,6 +72,17 @@ def with_sale_month(lines: DataFrame, column: str = "sale_month") -> DataFrame:
     return lines.withColumn(column, month_start(F.col("ordered_at")))
 
 
+def prune_order_months(lines: DataFrame, months: Iterable) -> DataFrame:
+    """For order lines stored by order month, keep only the partitions of ``months`` (and
+    of undated rows, which still get parsed); other layouts pass through unchanged.
+
+    The filter is on the partition column, so Spark skips the other months' files.
+    """
+    if ORDER_MONTH_COLUMN not in lines.columns:
+        return lines
+    return lines.where(F.col(ORDER_MONTH_COLUMN).isin([*months, UNDATED_MONTH]))
+
+
 def in_months(year: Column, month: Column, months: Iterable) -> Column:
     """True when (year, month) is one of ``months`` (dates, first of month)."""
     keys = [m.year * 12 + m.month - 1 for m in months]

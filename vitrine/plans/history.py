@@ -19,6 +19,7 @@ from vitrine.operators.aggregates import AMOUNT_SUM_TYPE
 from vitrine.operators.filters import (
     is_valid_line,
     managed_shops,
+    prune_order_months,
     online_listings,
     valid_order_lines,
 )
@@ -47,10 +48,12 @@ def _amount_sum(column: str = "amount", type_: str = AMOUNT_SUM_TYPE) -> F.Colum
     return F.coalesce(F.sum(column), F.lit(0)).cast(type_)
 
 
-def _seller_lines(tables: Marketplace) -> DataFrame:
-    """Valid lines with a seller, their sale month and parsed amount."""
+def _seller_lines(tables: Marketplace, months=None) -> DataFrame:
+    """Valid lines with a seller, their sale month and parsed amount (of ``months`` only
+    when given and the lines are stored by order month)."""
+    lines = tables.order_lines if months is None else prune_order_months(tables.order_lines, months)
     return (
-        valid_order_lines(tables.order_lines)
+        valid_order_lines(lines)
         .where(F.col("seller_id").isNotNull())
         .select(
             "seller_id",
@@ -124,7 +127,8 @@ def top_sellers_by_gmv(tables: Marketplace, top: int = 10) -> DataFrame:
 
 def seller_month_over_month(tables: Marketplace, params: ReportParams) -> DataFrame:
     """Per seller: GMV of the month against the month before, with change and growth."""
-    lines = _seller_lines(tables).where(F.col("sale_month").isin(params.previous, params.month))
+    months = [params.previous, params.month]
+    lines = _seller_lines(tables, months).where(F.col("sale_month").isin(months))
     totals = lines.groupBy("seller_id").agg(
         F.coalesce(F.sum(F.when(F.col("sale_month") == F.lit(params.previous), F.col("amount"))), _zero())
         .cast(AMOUNT_SUM_TYPE)

@@ -122,8 +122,9 @@ def online_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def valid_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines that count as sales."""
     from vitrine.operators.filters import valid_order_lines as keep_valid
+    from vitrine.sources.tables import ORDER_LINE_COLUMNS
 
-    return keep_valid(_tables(spark, tables_dir).order_lines)
+    return keep_valid(_tables(spark, tables_dir).order_lines).select(*ORDER_LINE_COLUMNS)
 
 
 def typed_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 from vitrine.functions.periods import text_month, text_year
 from vitrine.operators.aggregates import (
     month_index,
+    months_in_scope,
     month_of_index,
     pivot_managers,
     report_scope,
     this_and_next_month,
 )
-from vitrine.operators.filters import managed_shops, online_listings, valid_order_lines
+from vitrine.operators.filters import managed_shops, online_listings, prune_order_months, valid_order_lines
 from vitrine.operators.joins import left_join_skipping_null_keys
 from vitrine.plans.params import ReportParams
 from vitrine.plans.sql_fragments import (
@@ -42,6 +43,12 @@ from vitrine.plans.sql_fragments import (
 from vitrine.sources.tables import Marketplace
 
 
+def _order_lines(tables: Marketplace, months: Sequence[date]) -> DataFrame:
+    """Order lines of the reporting months and the months before (all of them unless the
+    lines are stored by order month)."""
+    return prune_order_months(tables.order_lines, months_in_scope(months))
+
+
 def _sale_index() -> F.Column:
     return month_index(text_year(F.col("ordered_at")), text_month(F.col("ordered_at")))
 
@@ -53,7 +60,7 @@ def _created_index() -> F.Column:
 def _lines_per_seller_sku(tables: Marketplace, months: Sequence[date], match_null_keys: bool) -> DataFrame:
     """Valid lines counted per (seller, SKU, reporting month) over each month and the one before."""
     keys, scope = report_scope(months)
-    lines = valid_order_lines(tables.order_lines).where(F.col("seller_id").isNotNull())
+    lines = valid_order_lines(_order_lines(tables, months)).where(F.col("seller_id").isNotNull())
     if not match_null_keys:
         lines = lines.where(F.col("sku").isNotNull())
     per_month = (
@@ -167,7 +174,7 @@ def order_counts(order_lines: DataFrame, months: Sequence[date]) -> DataFrame:
     """Per reporting month: distinct non-null order numbers among its valid lines, 0 if none."""
     keys, _ = report_scope(months)
     counted = (
-        valid_order_lines(order_lines)
+        valid_order_lines(prune_order_months(order_lines, months))
         .where(F.col("order_number").isNotNull())
         .select("order_number", _sale_index().alias("idx"))
         .where(F.col("idx").isin(keys))
@@ -206,7 +213,7 @@ def attribute_sales(tables: Marketplace, params: ReportParams) -> DataFrame:
     shop and its manager; a line whose seller has none keeps one row with nulls."""
     keys, scope = report_scope([params.month])
     lines = (
-        valid_order_lines(tables.order_lines)
+        valid_order_lines(_order_lines(tables, [params.month]))
         .where(_sale_index().isin(scope))
         .select("line_id", "order_number", "sku", "seller_id", "gmv")
     )
@@ -220,7 +227,9 @@ def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame
     """Each valid line of the two months with the number of listings created in those
     months that carry its SKU (a null SKU matching a null SKU)."""
     keys, scope = report_scope([params.month])
-    lines = valid_order_lines(tables.order_lines).where(_sale_index().isin(scope)).select("line_id", "sku")
+    lines = valid_order_lines(_order_lines(tables, [params.month])).where(_sale_index().isin(scope)).select(
+        "line_id", "sku"
+    )
     listings = (
         online_listings(tables.products)
         .where(_created_index().isin(scope))
@@ -241,7 +250,7 @@ def order_size_distribution(tables: Marketplace, params: ReportParams) -> DataFr
     """Valid orders of the reporting month counted by their number of valid lines."""
     keys, _ = report_scope([params.month])
     sizes = (
-        valid_order_lines(tables.order_lines)
+        valid_order_lines(prune_order_months(tables.order_lines, [params.month]))
         .where(F.col("order_number").isNotNull())
         .where(_sale_index().isin(keys))
         .groupBy("order_number")

@@ -24,6 +24,7 @@ from vitrine.operators import aggregates
 from vitrine.operators.filters import (
     managed_shops,
     month_slice,
+    prune_order_months,
     online_listings,
     valid_order_lines,
 )
@@ -50,7 +51,8 @@ def typed_order_lines(tables: Marketplace, params: ReportParams) -> DataFrame:
     Only kept rows are parsed; an unparseable amount among them fails the job.
     """
     year, month = text_year(F.col("ordered_at")), text_month(F.col("ordered_at"))
-    kept = month_slice(valid_order_lines(tables.order_lines), "ordered_at", [params.previous, params.month])
+    months = [params.previous, params.month]
+    kept = month_slice(valid_order_lines(prune_order_months(tables.order_lines, months)), "ordered_at", months)
     return kept.select(
         "line_id",
         "order_number",

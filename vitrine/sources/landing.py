@@ -13,9 +13,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.functions.periods import month_or_undated
 
 from vitrine.sources.csv_extracts import LATIN1, read_csv_text
 from vitrine.sources.storage import path_exists
+from vitrine.sources.tables import ORDER_MONTH_COLUMN
 
 
 @dataclass(frozen=True)
@@ -68,3 +72,22 @@ def land_extract_snapshot(
 def read_landed(spark: SparkSession, snapshot_root: str, snapshot_date: date, name: str) -> DataFrame:
     """A landed extract, every column as text."""
     return spark.read.parquet(landed_path(snapshot_root, snapshot_date, name))
+
+
+def land_order_lines_by_month(order_lines: DataFrame, target: str) -> None:
+    """Store order lines partitioned by the month their order date names.
+
+    Monthly reports then read only the partitions of the months they cover instead of
+    the whole history. Rows whose date text names no month go to a partition of their
+    own, which month-scoped reports still read, so a malformed row among the lines they
+    sum still stops them. Each task sorts its rows by month before writing, so it keeps
+    one file open at a time.
+    """
+    month = month_or_undated(F.col("ordered_at")).alias(ORDER_MONTH_COLUMN)
+    (
+        order_lines.select(*order_lines.columns, month)
+        .sortWithinPartitions(ORDER_MONTH_COLUMN)
+        .write.mode("errorifexists")
+        .partitionBy(ORDER_MONTH_COLUMN)
+        .parquet(target)
+    )

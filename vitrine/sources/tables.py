@@ -66,9 +66,19 @@ TABLE_COLUMNS = {
 }
 
 
+# Partition column of order lines stored by order month (see ``land_order_lines_by_month``).
+ORDER_MONTH_COLUMN = "order_month"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table stored as ``<tables_dir>/<name>.parquet``, canonical columns only."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").select(*TABLE_COLUMNS[name])
+    """Read one table stored as ``<tables_dir>/<name>.parquet``, canonical columns only.
+
+    Order lines stored by order month keep their ``order_month`` partition column, which
+    month-scoped reports filter on so that Spark reads only the months they need.
+    """
+    frame = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    extra = [ORDER_MONTH_COLUMN] if name == "order_lines" and ORDER_MONTH_COLUMN in frame.columns else []
+    return frame.select(*TABLE_COLUMNS[name], *extra)
 
 
 @dataclass(frozen=True)

@@ -24,17 +24,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.periods import utc_date
+from vitrine.functions.periods import month_or_undated, utc_date
 from vitrine.sinks.month_table import MonthTable
 from vitrine.sources.storage import list_dir_names, read_text_file, write_text_file
 from vitrine.sources.tables import SCHEMAS
 
 _MARKER_DIGITS = 8
 
-# Order month used for rows whose order date text cannot be read as a month.
-UNDATED_MONTH = date(1970, 1, 1)
-
-
 def _progress(spark: SparkSession, root: str) -> dict | None:
     markers = sorted(n for n in list_dir_names(spark, f"{root}/_progress") if n.endswith(".json"))
     if not markers:
@@ -46,15 +42,6 @@ def _target(spark: SparkSession, root: str) -> MonthTable:
     return MonthTable(spark, f"{root}/table", SCHEMAS["order_lines"])
 
 
-def order_month(text: F.Column) -> F.Column:
-    """Partition month of an order line: the month its order date text names, or
-    :data:`UNDATED_MONTH` when the text does not name one (the merge never fails on it)."""
-    fields = F.split(text, "-")
-    year, month = F.get(fields, 0).try_cast("int"), F.get(fields, 1).try_cast("int")
-    valid = year.between(1, 9999) & month.between(1, 12)
-    return F.when(valid, F.make_date(year, month, F.lit(1))).otherwise(F.lit(UNDATED_MONTH))
-
-
 def latest_per_line(rows: DataFrame) -> DataFrame:
     """One row per ``line_id``: the one with the latest ``synced_at`` (any copy on ties).
 
@@ -74,7 +61,7 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _merge_step(spark: SparkSession, target: MonthTable, incoming: DataFrame, columns) -> None:
-    incoming = incoming.withColumn("report_month", order_month(F.col("ordered_at")))
+    incoming = incoming.withColumn("report_month", month_or_undated(F.col("ordered_at")))
     current = target.read()
     holding = current.join(incoming.select("line_id"), on="line_id", how="left_semi").select("report_month")
     touched = sorted(
@@ -84,7 +71,7 @@ def _merge_step(spark: SparkSession, target: MonthTable, incoming: DataFrame, co
         return
     combined = current.where(F.col("report_month").isin(touched)).unionByName(incoming)
     merged = latest_per_line(combined.drop("report_month")).select(*columns)
-    target.publish(merged.withColumn("report_month", order_month(F.col("ordered_at"))), touched, count_rows=False)
+    target.publish(merged.withColumn("report_month", month_or_undated(F.col("ordered_at"))), touched, count_rows=False)
 
 
 def merge_landing_days(
