@@ -113,3 +113,15 @@ def test_models_run_on_odd_tables(spark, odd):
     assert jobs.shop_dormancy_model(spark, odd).count() == managed
     assert jobs.next_month_gmv_forecast(spark, odd).where("gmv_forecast < 0").count() == 0
     assert jobs.listing_sale_propensity(spark, odd).where("score < 0 or score > 1").count() == 0
+
+
+def test_approximate_sku_counts_stay_within_two_percent(spark, sf001):
+    from vitrine.functions.periods import month_start
+    from vitrine.operators.filters import valid_order_lines
+
+    lines = valid_order_lines(read_table(spark, sf001, "order_lines")).where("sku is not null")
+    by_month = lines.groupBy(month_start(F.col("ordered_at")).alias("m")).agg(F.count_distinct("sku"))
+    exact = {r[0]: r[1] for r in by_month.collect()}
+    estimate = {r[0]: r[1] for r in jobs.approx_distinct_skus_sold(spark, sf001).collect()}
+    assert set(estimate) == set(exact)
+    assert all(abs(estimate[m] - exact[m]) <= 0.02 * exact[m] for m in exact)
