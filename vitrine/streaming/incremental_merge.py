@@ -63,10 +63,13 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 def _merge_step(spark: SparkSession, target: MonthTable, incoming: DataFrame, columns) -> None:
     incoming = incoming.withColumn("report_month", month_or_undated(F.col("ordered_at")))
     current = target.read()
-    holding = current.join(incoming.select("line_id"), on="line_id", how="left_semi").select("report_month")
-    touched = sorted(
-        r["report_month"] for r in incoming.select("report_month").unionByName(holding).distinct().collect()
-    )
+    months = incoming.select("report_month")
+    if target.committed_months():
+        # Months holding older copies of the incoming line ids must be rewritten too.
+        months = months.unionByName(
+            current.join(incoming.select("line_id"), on="line_id", how="left_semi").select("report_month")
+        )
+    touched = sorted(r["report_month"] for r in months.distinct().collect())
     if not touched:
         return
     combined = current.where(F.col("report_month").isin(touched)).unionByName(incoming)
