@@ -139,3 +139,12 @@ def test_write_metrics_counts_cells(spark, scratch):
     row = publish.write_metrics(PARAMS.month, staged).first()
     assert (row["rows_written"], row["cells_written"]) == (5, 85)
     assert table.read().where(F.col("report_month") == PARAMS.month).count() == 5
+
+
+def test_missing_table_column_names_every_missing_column(spark, sf0001, scratch):
+    from vitrine.sources.tables import MissingTableColumnsError, read_table
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{sf0001}/shops.parquet").drop("am_id", "slug").write.parquet(f"{folder}/shops.parquet")
+    with pytest.raises(MissingTableColumnsError, match="am_id"):
+        read_table(spark, folder, "shops")

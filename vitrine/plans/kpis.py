@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import text_month, text_year
 from vitrine.operators.aggregates import (
+    distinct_count,
     month_index,
     months_in_scope,
     month_of_index,
@@ -179,7 +180,7 @@ def order_counts(order_lines: DataFrame, months: Sequence[date]) -> DataFrame:
         .select("order_number", _sale_index().alias("idx"))
         .where(F.col("idx").isin(keys))
         .groupBy("idx")
-        .agg(F.count_distinct("order_number").alias("order_count"))
+        .agg(distinct_count("order_number").alias("order_count"))
         .select(month_of_index(F.col("idx")).alias("report_month"), "order_count")
     )
     spark = order_lines.sparkSession

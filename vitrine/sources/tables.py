@@ -66,6 +66,10 @@ TABLE_COLUMNS = {
 }
 
 
+class MissingTableColumnsError(ValueError):
+    """A stored table lacks columns the reports require."""
+
+
 # Partition column of order lines stored by order month (see ``land_order_lines_by_month``).
 ORDER_MONTH_COLUMN = "order_month"
 
@@ -77,6 +81,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     month-scoped reports filter on so that Spark reads only the months they need.
     """
     frame = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    missing = [c for c in TABLE_COLUMNS[name] if c not in frame.columns]
+    if missing:
+        raise MissingTableColumnsError(f"{name}: missing required columns {missing}")
     extra = [ORDER_MONTH_COLUMN] if name == "order_lines" and ORDER_MONTH_COLUMN in frame.columns else []
     return frame.select(*TABLE_COLUMNS[name], *extra)
 
