@@ -148,3 +148,16 @@ def test_missing_table_column_names_every_missing_column(spark, sf0001, scratch)
     spark.read.parquet(f"{sf0001}/shops.parquet").drop("am_id", "slug").write.parquet(f"{folder}/shops.parquet")
     with pytest.raises(MissingTableColumnsError, match="am_id"):
         read_table(spark, folder, "shops")
+
+
+def test_monthly_report_publishes_every_output(spark, scratch):
+    out = os.path.join(scratch, "out")
+    rows = publish.monthly_report(marketplace(spark), PARAMS, out)
+    assert rows.count() == 5
+    metrics = publish.write_metrics_table(spark, os.path.join(out, "write_metrics")).read().collect()
+    assert [(r["report_month"], r["rows_written"], r["cells_written"]) for r in metrics] == [(PARAMS.month, 5, 85)]
+    kpi = publish.kpi_history_table(spark, os.path.join(out, "kpi_history")).read()
+    assert kpi.count() == 4
+    again = publish.monthly_report(marketplace(spark), PARAMS, out)
+    assert sorted(again.collect()) == sorted(rows.collect())
+    assert kpi.count() == 4

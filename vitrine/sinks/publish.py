@@ -41,6 +41,10 @@ KPI_SCHEMA = T.StructType(
     ]
 )
 
+WRITE_METRICS_SCHEMA = T.StructType(
+    [T.StructField("rows_written", T.LongType()), T.StructField("cells_written", T.LongType())]
+)
+
 # Number of spreadsheet cells a published scorecard row fills.
 DISPLAY_CELLS_PER_ROW = len(scorecard.DISPLAY_COLUMNS)
 
@@ -70,6 +74,11 @@ def publish_kpis(tables: Marketplace, months: Sequence[date], managers: Sequence
     return table.publish(kpis.kpi_rows(tables, months, managers), months)
 
 
+def write_metrics_table(spark: SparkSession, root: str) -> MonthTable:
+    """The table of rows and cells each monthly publish wrote."""
+    return MonthTable(spark, root, WRITE_METRICS_SCHEMA)
+
+
 def write_metrics(month: date, staged: Staged) -> DataFrame:
     """Rows and spreadsheet cells written by a one-month scorecard publish."""
     spark = SparkSession.active()
@@ -149,16 +158,18 @@ def backfill_scorecards(
 
 
 def monthly_report(tables: Marketplace, params: ReportParams, output_root: str) -> DataFrame:
-    """The monthly run: scorecard table, display export and KPI history for month M.
+    """The monthly run: scorecard table, display export, KPI history and write metrics
+    (rows and cells written) for month M.
 
-    All three outputs are written first and committed only when every write succeeded,
-    so a repeated managed shop or an unparseable summed amount stops the run before
-    anything becomes visible. Returns the published scorecard rows of the month.
+    All outputs are written first and committed only when every write succeeded, so a
+    missing column, a repeated managed shop or an unparseable summed amount stops the run
+    before anything becomes visible. Returns the published scorecard rows of the month.
     """
     spark = tables.shops.sparkSession
     month = params.month
     card_table = scorecard_table(spark, f"{output_root}/scorecard")
     kpi_table = kpi_history_table(spark, f"{output_root}/kpi_history")
+    metrics_table = write_metrics_table(spark, f"{output_root}/write_metrics")
 
     require_columns(tables)
     card = scorecard.shop_scorecards(tables, [month], params.managers)
@@ -174,7 +185,9 @@ def monthly_report(tables: Marketplace, params: ReportParams, output_root: str)
     export_folder = f"{output_root}/export/report_month={month.isoformat()}/run={staged_card.run}"
     export_display(scorecard.scorecard_display(staged_rows), export_folder)
     staged_kpis = kpi_table.stage(kpis.kpi_rows(tables, [month], params.managers), [month])
+    staged_metrics = metrics_table.stage(write_metrics(month, staged_card), [month], count_rows=False)
 
     card_table.commit(staged_card)
     kpi_table.commit(staged_kpis)
+    metrics_table.commit(staged_metrics)
     return card_table.read().where(F.col("report_month") == F.lit(month))
