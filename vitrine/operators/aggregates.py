@@ -137,15 +137,23 @@ def seller_gmv(valid_lines: DataFrame, report_months: Sequence[date]) -> DataFra
     """
     keys, scope = report_scope(report_months)
     sold = month_index(text_year(F.col("ordered_at")), text_month(F.col("ordered_at")))
-    rows = (
+    in_scope = (
         prune_order_months(valid_lines, months_in_scope(report_months))
         .where(F.col("seller_id").isNotNull())
         .select("seller_id", "gmv", sold.alias("sale_index"))
         .where(F.col("sale_index").isin(scope))
-        .select("seller_id", parse_amount(F.col("gmv")).alias("amount"), this_and_next_month(F.col("sale_index")).alias("slot"))
-        .where(F.col("slot.report_index").isin(keys))
     )
     zero = F.lit(0).cast(AMOUNT_SUM_TYPE)
+    if len(keys) == 1:
+        # One month: each line is aggregated once, with the month as a condition.
+        amount = parse_amount(F.col("gmv"))
+        return in_scope.groupBy("seller_id").agg(
+            F.coalesce(F.sum(F.when(F.col("sale_index") == keys[0], amount)), zero).cast(AMOUNT_SUM_TYPE).alias("gmv_m"),
+            F.coalesce(F.sum(amount), zero).cast(AMOUNT_SUM_TYPE).alias("gmv_2m"),
+        ).select("seller_id", F.lit(date(keys[0] // 12, keys[0] % 12 + 1, 1)).alias("report_month"), "gmv_m", "gmv_2m")
+    rows = in_scope.select(
+        "seller_id", parse_amount(F.col("gmv")).alias("amount"), this_and_next_month(F.col("sale_index")).alias("slot")
+    ).where(F.col("slot.report_index").isin(keys))
     return rows.groupBy("seller_id", F.col("slot.report_index").alias("report_index")).agg(
         F.coalesce(F.sum(F.when(F.col("slot.in_month"), F.col("amount"))), zero).cast(AMOUNT_SUM_TYPE).alias("gmv_m"),
         F.coalesce(F.sum("amount"), zero).cast(AMOUNT_SUM_TYPE).alias("gmv_2m"),
