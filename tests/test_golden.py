@@ -145,3 +145,26 @@ def test_month_slices_union_to_the_two_month_filter(spark):
     both = month_slice(lines, "ordered_at", [PARAMS.previous, PARAMS.month])
     stacked = union_months([month_slice(lines, "ordered_at", [m]) for m in (PARAMS.previous, PARAMS.month)])
     assert sorted(both.collect()) == sorted(stacked.collect())
+
+
+def test_pivot_fills_an_absent_manager_with_zero(spark):
+    from vitrine.operators.aggregates import pivot_managers
+
+    counts = spark.createDataFrame([("Ana", 3), ("Zoé", 1)], "manager string, n bigint")
+    row = pivot_managers(counts, ["Ana", "Zoé", "Lee"], "n")
+    assert row.columns == ["Ana", "Zoé", "Lee"] and tuple(row.first()) == (3, 1, 0)
+
+
+def test_calendar_rolls_january_back_to_december(spark):
+    from vitrine.plans import steps
+
+    # Made-up order dates on both sides of the cut-off day around a new year.
+    orders = [(f"x{i}", at, "paid", "NEW", "K1", "u1", "1") for i, at in enumerate(
+        ["2018-01-04 23:59:59", "2018-01-05 00:00:00", "2017-12-31 12:00:00"])]
+    rows = {r["run_date"]: r for r in steps.report_calendar(marketplace(spark, orders=orders)).collect()}
+    assert rows[date(2018, 1, 4)]["report_month"] == date(2017, 12, 1)
+    assert rows[date(2018, 1, 4)]["previous_month"] == date(2017, 11, 1)
+    assert (rows[date(2018, 1, 4)]["month_id"], rows[date(2018, 1, 4)]["month_name"]) == ("201712", "December")
+    assert rows[date(2018, 1, 5)]["report_month"] == date(2018, 1, 1)
+    assert rows[date(2018, 1, 5)]["previous_month"] == date(2017, 12, 1)
+    assert rows[date(2018, 1, 5)]["month_id"] == "20181"
