@@ -161,3 +161,20 @@ def test_monthly_report_publishes_every_output(spark, scratch):
     again = publish.monthly_report(marketplace(spark), PARAMS, out)
     assert sorted(again.collect()) == sorted(rows.collect())
     assert kpi.count() == 4
+
+
+def test_export_quotes_separators_quotes_and_line_breaks(spark, scratch):
+    from tests.golden import SHOPS
+    from vitrine.plans import scorecard
+
+    # Made-up display names that need quoting in a ;-separated file.
+    odd_names = {"s1": 'A;B "quoted"', "s2": "two\nlines", "s7": "  padded  "}
+    shops = [(s[0], s[1], s[2], s[3], s[4], odd_names.get(s[0], s[5]), s[6], s[7]) for s in SHOPS]
+    display = scorecard.scorecard_display(scorecard.shop_scorecard(marketplace(spark, shops=shops), PARAMS))
+    path = publish.export_display(display, os.path.join(scratch, "export"))
+    with open(path, encoding="utf-8") as handle:
+        text = handle.read()
+    assert '"A;B ""quoted"""' in text and '"two\nlines"' in text
+    back = {r["shop_id"]: r for r in publish.read_export(spark, path).collect()}
+    assert {k: back[k]["display_name"] for k in odd_names} == odd_names
+    assert sorted(tuple(r) for r in back.values()) == sorted(tuple(r) for r in display.collect())
