@@ -168,3 +168,21 @@ def test_calendar_rolls_january_back_to_december(spark):
     assert rows[date(2018, 1, 5)]["report_month"] == date(2018, 1, 1)
     assert rows[date(2018, 1, 5)]["previous_month"] == date(2017, 12, 1)
     assert rows[date(2018, 1, 5)]["month_id"] == "20181"
+
+
+def test_unmanaged_shop_reasons(spark):
+    from vitrine.plans import steps
+
+    # A made-up extra shop whose manager id is not in the lookup.
+    shops = SHOPS + [("s8", "pine", "pro", None, "0.1", "Pine", "u8", "a9")]
+    rows = {r["shop_id"]: r["reason"] for r in steps.unmanaged_shops(marketplace(spark, shops=shops), PARAMS).collect()}
+    assert rows == {"s5": "not_listed", "s6": "no_am_id", "s8": "unknown_am_id"}
+
+
+def test_repeated_keys_report_shared_sellers(spark):
+    from vitrine.plans import steps
+
+    rows = [tuple(r) for r in steps.repeated_key_check(marketplace(spark), PARAMS).collect()]
+    assert rows == [("shop_seller_id", "u1", 2)]
+    repeated = steps.repeated_key_check(marketplace(spark, shops=SHOPS + [SHOPS[0]]), PARAMS).collect()
+    assert ("managed_shop_id", "s1", 2) in [tuple(r) for r in repeated]
