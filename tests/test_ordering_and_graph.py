@@ -83,3 +83,17 @@ def test_shop_groups_match_union_find_on_the_tables(spark, sf001):
     expected = {shop: (min(m), len(m)) for m in members.values() for shop in m}
     got = {r["shop_id"]: (r["group_id"], r["group_size"]) for r in jobs.linked_shop_groups(spark, sf001).collect()}
     assert got == expected
+
+
+def test_position_is_exact_when_the_input_comes_from_a_shuffle(spark):
+    # Far more rows than the range partitioner samples, produced by an aggregate so that
+    # their order inside each partition is not fixed.
+    keys = spark.range(0, 60000).select((F.col("id") * 7919 % 50000).alias("k")).groupBy("k").count()
+    numbered = with_position(keys.repartition(17), [F.col("k").asc()])
+    got = numbered.agg(
+        F.count("*").alias("n"),
+        F.min("position").alias("lo"),
+        F.max("position").alias("hi"),
+        F.sum((F.col("position") != F.col("k") + 1).cast("int")).alias("misplaced"),
+    ).first()
+    assert (got["n"], got["lo"], got["hi"], got["misplaced"]) == (50000, 1, 50000, 0)
