@@ -6,7 +6,9 @@ Each job takes a Spark session and the folder that holds the tables as Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.token_group_join import near_duplicate_components
 
 
@@ -17,3 +19,17 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicate_components(read_table(spark, tables, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much benchmark text each document holds, and a digest of the items it is from."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
+    return contaminated_spans(docs, read_table(spark, tables, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )

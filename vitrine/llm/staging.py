@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +24,28 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 def text_key(text: Column) -> Column:
     """A 128-bit key of a text; null has the key of the empty text."""
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
+def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
+    """docs without the parts of text that the column spans lists, and without that column.
+
+    A span is a struct with first_byte and last_byte, places in the UTF-8 text; spans are in
+    order and don't overlap. Texts without spans stay as they are.
+    """
+    kept = docs.drop(spans)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text, found in zip(batch["text"].to_pylist(), batch[spans].to_pylist(), strict=True):
+                if found:
+                    data, parts, at = text.encode(), [], 0
+                    for span in found:
+                        parts.append(data[at : span["first_byte"]])
+                        at = span["last_byte"]
+                    text = b"".join([*parts, data[at:]]).decode()
+                texts.append(text)
+            columns = {name: batch[name] for name in kept.columns} | {"text": pa.array(texts, batch["text"].type)}
+            yield pa.record_batch(columns)
+
+    return docs.mapInArrow(cut, kept.schema)

@@ -29,12 +29,16 @@ _powers = {}
 
 @dataclass
 class Words:
-    """Words of a run of texts: text i has words first[i] to first[i + 1]."""
+    """Words of a run of texts: text i has words first[i] to first[i + 1].
+
+    starts, ends and offsets (where each text begins) count bytes of the run.
+    """
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
@@ -102,7 +106,7 @@ def split(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray) -> Words:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def word_chunks(
