@@ -5,17 +5,23 @@ Each job takes a Spark session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.token_group_join import near_duplicate_components
+from vitrine.llm.toxicity import fit, score_toxicity
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """crc32 of doc_id as text, modulo divisor: splits documents into folds for good."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicate_components(read_table(spark, tables, "documents"))
@@ -33,3 +39,15 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.array_sort("items")), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, by a model that has not seen the held-out fifth's labels."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    learned = read_table(spark, tables, "labels").where(id_remainder(5) != 0)
+    return score_toxicity(docs, fit(docs, learned)).select(
+        "doc_id",
+        F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

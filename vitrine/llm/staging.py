@@ -22,8 +22,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 
 def text_key(text: Column) -> Column:
-    """A 128-bit key of a text; null has the key of the empty text."""
-    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    """A 64-bit key of a text; null has the key of the empty text.
+
+    Among n different texts about n * n / 4e19 pairs share a key.
+    """
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
@@ -32,7 +35,7 @@ def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
     A span is a struct with first_byte and last_byte, places in the UTF-8 text; spans are in
     order and don't overlap. Texts without spans stay as they are.
     """
-    kept = docs.drop(spans)
+    kept = docs.drop(spans).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,7 +48,7 @@ def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
                         at = span["last_byte"]
                     text = b"".join([*parts, data[at:]]).decode()
                 texts.append(text)
-            columns = {name: batch[name] for name in kept.columns} | {"text": pa.array(texts, batch["text"].type)}
+            columns = {name: batch[name] for name in kept.names} | {"text": pa.array(texts, batch["text"].type)}
             yield pa.record_batch(columns)
 
-    return docs.mapInArrow(cut, kept.schema)
+    return docs.mapInArrow(cut, kept)
