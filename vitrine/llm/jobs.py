@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated_spans
+from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
 
@@ -51,3 +52,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document under a model that has not seen the held-out seventh."""
+    return score_texts(read_table(spark, tables, "documents"), id_remainder(7) == 2)
