@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.maxent_lm import score_texts
+from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
 
@@ -57,3 +58,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Log-probability of every document under a model that has not seen the held-out seventh."""
     return score_texts(read_table(spark, tables, "documents"), id_remainder(7) == 2)
+
+
+def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of documents that repeat, exactly or nearly, those of other documents."""
+    return repeated_passages(read_table(spark, tables, "documents"))
