@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated_spans
+from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.passage_chains import repeated_passages
+from vitrine.llm.shard_table import place_rows
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
 
@@ -63,3 +65,15 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of documents that repeat, exactly or nearly, those of other documents."""
     return repeated_passages(read_table(spark, tables, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    vectors = read_table(spark, tables, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """The training shard of every document, of 64."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "n_chars")
+    return place_rows(docs, "doc_id", [f"shard-{i:05d}" for i in range(64)]).select("doc_id", "slot", "shard")
