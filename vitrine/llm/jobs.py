@@ -15,6 +15,8 @@ from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.shard_table import place_rows
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
+from vitrine.llm.warc_bundles import read_archive, write_archive
+from vitrine.sources.storage import fresh_dir
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -77,3 +79,20 @@ def document_shards(spark: SparkSession, tables: str) -> DataFrame:
     """The training shard of every document, of 64."""
     docs = read_table(spark, tables, "documents").select("doc_id", "source", "lang", "n_chars")
     return place_rows(docs, "doc_id", [f"shard-{i:05d}" for i in range(64)]).select("doc_id", "slot", "shard")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every page as its record in a new WARC archive says, read back from the archive."""
+    folder = fresh_dir(spark, "warc")
+    records = read_archive(write_archive(read_table(spark, tables, "pages"), folder), folder)
+
+    def page_of(record: str) -> Column:
+        return F.split(record, ":")[2].try_cast("bigint")
+
+    return records.select(
+        page_of("record_id").alias("page_id"),
+        F.coalesce(F.octet_length("payload"), "payload_bytes").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        page_of("refers_to").alias("refers_to"),
+    )

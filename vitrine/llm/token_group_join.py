@@ -95,7 +95,7 @@ def _links_in_block(table: pa.Table, shingle_words: int, percent: int) -> pa.Tab
             links += [(keys[i], keys[members[m]]) for m in linked[one_of]]
             label[np.isin(label, groups)] = groups[0]
     return pa.table(
-        {"src": pa.array([a for a, _ in links], pa.binary()), "dst": pa.array([b for _, b in links], pa.binary())}
+        {"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())}
     )
 
 
@@ -106,15 +106,19 @@ def near_duplicate_links(
 
     texts has text_key and text, profiles what document_profiles returns.
     """
-    placed = profiles.where("n_shingles > 0").select("text_key", F.explode("buckets").alias("bucket")).distinct()
+    placed = (
+        profiles.where("n_shingles > 0")
+        .select("text_key", "buckets")
+        .dropDuplicates(["text_key"])
+        .select("text_key", F.explode("buckets").alias("bucket"))
+    )
     counts = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stage(placed.join(counts, "bucket"), "shared-buckets")
-    home = shared.groupBy("text_key").agg(F.max(F.struct("n", "bucket")).alias("home"))
-    blocks = home.select(
-        "text_key",
-        F.xxhash64(
-            "home.bucket", F.pmod(F.xxhash64("text_key"), F.ceil(F.col("home.n") / F.lit(BLOCK_MEMBERS)))
-        ).alias("block"),
+    shared = stage(placed.join(counts.hint("merge"), "bucket"), "shared-buckets")
+    home = shared.groupBy("text_key").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("home"))
+    home = stage(home, "home-buckets")
+    sizes = home.groupBy("home").agg(F.ceil(F.count("*") / F.lit(BLOCK_MEMBERS)).alias("blocks"))
+    blocks = home.join(sizes, "home").select(
+        "text_key", F.xxhash64("home", F.pmod(F.xxhash64("text_key"), "blocks")).alias("block")
     )
     blocks = stage(blocks, "blocks")
     in_bucket = shared.join(blocks, "text_key").select("bucket", "block").distinct()
@@ -132,17 +136,18 @@ def near_duplicate_links(
     def compare(block: pa.Table) -> pa.Table:
         return _links_in_block(block, shingle_words, percent)
 
-    one_each = texts.join(blocks.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+    one_each = texts.join(blocks.select("text_key").hint("merge"), "text_key", "left_semi")
+    one_each = one_each.dropDuplicates(["text_key"])
     return (
         wanted.join(one_each, "text_key")
         .groupBy("block", "part")
-        .applyInArrow(compare, "src binary, dst binary")
+        .applyInArrow(compare, "src bigint, dst bigint")
     )
 
 
 def document_profiles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, text_key, n_shingles and min-hash buckets of each document."""
-    schema = "doc_id bigint, text_key binary, n_shingles bigint, buckets array<bigint>"
+    schema = "doc_id bigint, text_key bigint, n_shingles bigint, buckets array<bigint>"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
     return rows.mapInArrow(partial(_profiles, shingle_words=shingle_words), schema)
 
@@ -176,3 +181,14 @@ def near_duplicate_components(
         .select("doc_id", "n_shingles", "component_id")
         .unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
     )
+
+
+def keep_one_per_component(docs: DataFrame) -> DataFrame:
+    """docs with one document of each near-duplicate component, that of the smallest doc_id.
+
+    Documents without shingles or without a doc_id all stay. Rows that repeat a doc_id are one
+    document, so they stay or go together.
+    """
+    found = near_duplicate_components(docs).select("doc_id", "component_id").distinct()
+    dropped = found.where("doc_id != component_id").select("doc_id")
+    return docs.join(dropped, "doc_id", "left_anti")
