@@ -13,6 +13,7 @@ from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.shard_table import place_rows
+from vitrine.llm.site_style_tree import main_text
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
 from vitrine.llm.warc_bundles import read_archive, write_archive
@@ -96,3 +97,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         "record_type",
         page_of("refers_to").alias("refers_to"),
     )
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The article text of every page."""
+    return main_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
