@@ -5,11 +5,14 @@ Each job takes a Spark session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.kmeans_tree import nearest_vectors
+from vitrine.llm.lattice_sampling import sample_segmentations
 from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.shard_table import place_rows
@@ -24,6 +27,11 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def id_remainder(divisor: int) -> Column:
     """crc32 of doc_id as text, modulo divisor: splits documents into folds for good."""
     return F.crc32(F.col("doc_id").cast("string")) % divisor
@@ -102,3 +110,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The article text of every page."""
     return main_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def sampled_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Two sampled segmentations of every document."""
+    return sample_segmentations(read_table(spark, tables, "documents"), piece_model())

@@ -164,13 +164,13 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
     return Model(table, bias)
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """docs with score, the probability (0 to 1) that a text is toxic.
+def score_toxicity(docs: DataFrame, model: Model, score_column: str = "score") -> DataFrame:
+    """docs with score_column, the probability (0 to 1) that a text is toxic.
 
     The whole text counts. Null and empty texts hold no features and get the model's base
-    rate. A column score of docs is replaced.
+    rate. A column of docs with that name is replaced.
     """
-    kept = docs.drop("score").schema
+    kept = docs.drop(score_column).schema
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +180,14 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
             for at, end, owner, grams in held_features(batch["text"], weights != 0):
                 total[at:end] += np.bincount(owner, weights[grams], end - at)
             columns = {name: batch[name] for name in kept.names}
-            yield pa.record_batch(columns | {"score": 1 / (1 + np.exp(-np.clip(total, -50, 50)))})
+            yield pa.record_batch(columns | {score_column: 1 / (1 + np.exp(-np.clip(total, -50, 50)))})
 
-    return docs.mapInArrow(score, StructType([*kept.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(score, StructType([*kept.fields, StructField(score_column, DoubleType())]))
+
+
+def drop_above(docs: DataFrame, model: Model, limit: float) -> DataFrame:
+    """docs whose toxicity is below limit, with their own columns only."""
+    name = "toxicity"
+    while name in docs.columns:
+        name += "_"
+    return score_toxicity(docs, model, name).where(F.col(name) < limit).drop(name)
