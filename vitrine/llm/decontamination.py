@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.staging import cut_spans, stage
+from vitrine.llm.staging import cut_spans, pack, stage, unpack
 from vitrine.llm.words import LETTERS_AND_DIGITS, Words, lower, split, utf8, word_chunks
 
 WINDOW_WORDS = 10
@@ -224,7 +224,7 @@ def remove_benchmark_text(
     A document goes when more than max_coverage of its words lie in such spans. Documents that
     hold no benchmark text stay exactly as they are.
     """
-    found = contaminated_spans(docs, items, window)
+    found = contaminated_spans(pack(docs), items, window)
     covered = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
     kept = found.where(covered <= max_coverage * F.col("n_words"))
-    return cut_spans(kept.select(*docs.columns, "spans"), "spans")
+    return unpack(cut_spans(kept, "spans"), docs.columns)

@@ -29,6 +29,20 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """doc_id and text of docs, with all other columns in the struct packed.
+
+    Columns added to the result can't clash with those of docs.
+    """
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("packed"))
+
+
+def unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of the DataFrame that pack was given."""
+    return packed.select([name if name in ("doc_id", "text") else F.col(f"packed.`{name}`") for name in columns])
+
+
 def cut_spans(docs: DataFrame, spans: str) -> DataFrame:
     """docs without the parts of text that the column spans lists, and without that column.
 
