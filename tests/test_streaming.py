@@ -1,6 +1,7 @@
 """Streams over landed files: batch boundaries and restarts do not change results."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,19 @@ def test_closed_rows_are_published_once_their_bound_has_passed(spark, sf0001, sc
     closed = order_stream.closed_rows(days)
     expected = everything.where(day_bound_timestamp(F.col("sale_date"), 4) <= F.lit(clock))
     assert sorted(closed.collect()) == sorted(expected.collect())
+
+
+def test_lines_landing_later_on_a_merged_day_are_merged(spark, sf0001, scratch):
+    schema = read_table(spark, sf0001, "order_lines").schema
+
+    def landed(line, time, gmv="1"):
+        return (line, "o", "2018-01-02 10:00:00", "paid", "NEW", "s", "u", gmv, datetime.fromisoformat(f"2018-01-02T{time}"))
+
+    morning = [landed(1, "09:00:00"), landed(2, "12:00:00")]
+    later = [landed(3, "12:00:00"), landed(4, "15:00:00"), landed(1, "16:00:00", "2")]
+    for step in ("day", "month"):
+        root = os.path.join(scratch, step)
+        for rows in (morning, morning + later, morning + later):
+            incremental_merge.merge_landing_days(spark, spark.createDataFrame(rows, schema), root, step=step)
+        merged = incremental_merge.current_table(spark, root).select("line_id", "gmv").collect()
+        assert sorted(map(tuple, merged)) == [(1, "2"), (2, "1"), (3, "1"), (4, "1")]

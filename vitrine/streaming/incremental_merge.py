@@ -11,9 +11,9 @@ The target is partitioned by order month (:class:`~vitrine.sinks.month_table.Mon
 A step rewrites only the months it touches: those of its incoming rows and those holding
 older copies of their line ids, found with a semi join on the ``line_id`` column alone.
 After the months are committed, a write-once progress marker records the last merged
-day; a restart resumes after it. Replaying a step whose marker was not written merges
-the same rows again, which changes nothing, so a stop anywhere gives the same final
-table, and re-running days already merged is a no-op.
+day and landing time; the next run resumes at that time, so lines that land later on the
+same day are merged too. Merging the same rows again changes nothing, so a stop anywhere
+gives the same final table, and so does re-running days already merged.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from vitrine.sources.tables import SCHEMAS
 
 _MARKER_DIGITS = 8
 
+
 def _progress(spark: SparkSession, root: str) -> dict | None:
     markers = sorted(n for n in list_dir_names(spark, f"{root}/_progress") if n.endswith(".json"))
     if not markers:
@@ -84,7 +85,7 @@ def merge_landing_days(
     max_steps: int | None = None,
     step: str = "month",
 ) -> date | None:
-    """Merge every landing day after the last merged one into the table at ``root``.
+    """Merge all that landed since the last merged line into the table at ``root``.
 
     ``step`` is ``"day"`` (one landing day per step) or ``"month"`` (the pending days of
     one landing month per step). ``max_steps`` bounds the steps run, to spread a long
@@ -94,23 +95,32 @@ def merge_landing_days(
         raise ValueError("step must be 'day' or 'month'")
     progress = _progress(spark, root)
     last_day = date.fromisoformat(progress["last_day"]) if progress else None
-    landed = order_lines.withColumn("_landing_day", utc_date(F.col("synced_at")))
-    pending = landed if last_day is None else landed.where(F.col("_landing_day") > F.lit(last_day))
-    unit = F.col("_landing_day") if step == "day" else F.trunc("_landing_day", "month")
-    # The pending landing days or months and their last day, in order: bounded by the
-    # calendar, not by the data.
+    pending = order_lines.where(F.col("synced_at").isNotNull())
+    if progress:
+        pending = pending.where(F.col("synced_at") >= F.timestamp_micros(F.lit(progress["last_synced_micros"])))
+    day = utc_date(F.col("synced_at"))
+    unit = day if step == "day" else F.trunc(day, "month")
+    landed = F.unix_micros("synced_at")
+    # The pending landing days or months with their last day and first and last landing
+    # time, in order: bounded by the calendar, not by the data.
     units = sorted(
-        (r["u"], r["last"]) for r in pending.groupBy(unit.alias("u")).agg(F.max("_landing_day").alias("last")).collect()
+        tuple(row)
+        for row in pending.groupBy(unit.alias("unit"))
+        .agg(F.max(day).alias("last_day"), F.min(landed).alias("begin"), F.max(landed).alias("end"))
+        .collect()
     )
     sequence = progress["sequence"] if progress else 0
     target = _target(spark, root)
-    for done, (current_unit, step_last) in enumerate(units):
+    for done, (_, step_last, begin, end) in enumerate(units):
         if max_steps is not None and done >= max_steps:
             break
-        batch = pending.where(unit == F.lit(current_unit))
-        _merge_step(spark, target, batch.drop("_landing_day"), order_lines.columns)
-        record = {"last_day": step_last.isoformat()}
-        write_text_file(spark, f"{root}/_progress/{sequence:0{_MARKER_DIGITS}d}.json", json.dumps(record))
+        # A plain range, so that a scan skips files and row groups of other days.
+        first, last = F.timestamp_micros(F.lit(begin)), F.timestamp_micros(F.lit(end))
+        batch = order_lines.where((F.col("synced_at") >= first) & (F.col("synced_at") <= last))
+        _merge_step(spark, target, batch, order_lines.columns)
+        record = {"last_day": step_last.isoformat(), "last_synced_micros": end}
+        while not write_text_file(spark, f"{root}/_progress/{sequence:0{_MARKER_DIGITS}d}.json", json.dumps(record)):
+            sequence += 1
         sequence += 1
         last_day = step_last
     return last_day
