@@ -77,3 +77,10 @@ def test_format_amount(spark):
     )
     rendered = [r[0] for r in frame.select(format_amount(F.col("t").cast("decimal(28,2)"))).collect()]
     assert rendered == ["150,5", "100,0", "20,25", "0", "0", "10000000,0", "-5,5"]
+
+
+def test_amount_text_ends_with_its_digits(spark):
+    from vitrine.functions.parsing import is_amount_text
+
+    texts = spark.createDataFrame([("12",), ("12\n",), ("12.5\r\n",)], "text string")
+    assert [row[0] for row in texts.select(is_amount_text(F.col("text"))).collect()] == [True, False, False]

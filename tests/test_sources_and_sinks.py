@@ -178,3 +178,33 @@ def test_export_quotes_separators_quotes_and_line_breaks(spark, scratch):
     back = {r["shop_id"]: r for r in publish.read_export(spark, path).collect()}
     assert {k: back[k]["display_name"] for k in odd_names} == odd_names
     assert sorted(tuple(r) for r in back.values()) == sorted(tuple(r) for r in display.collect())
+
+
+def test_a_month_has_one_current_export_in_position_order(spark, scratch):
+    month = PARAMS.month
+    assert publish.current_export(spark, scratch, month) is None
+    publish.monthly_report(marketplace(spark), PARAMS, scratch)
+    first = publish.current_export(spark, scratch, month)
+    rows = publish.monthly_report(marketplace(spark), PARAMS, scratch).count()
+    second = publish.current_export(spark, scratch, month)
+    assert first != second
+    # A run that fails before its commit leaves the current export as it is.
+    os.makedirs(os.path.join(scratch, "export", f"report_month={month}", "run=zz"))
+    assert publish.current_export(spark, scratch, month) == second
+    assert publish.read_export(spark, second).count() == rows
+
+
+def test_two_commits_of_one_number_both_survive(spark, scratch, monkeypatch):
+    from vitrine.sinks import month_table
+
+    table = publish.write_metrics_table(spark, scratch)
+    month = date(2018, 3, 1)
+    rows = [publish.write_metrics(month, month_table.Staged("x", (month,), n)) for n in (1, 2)]
+    staged = [table.stage(frame, [month]) for frame in rows]
+    table.commit(staged[0])
+    # The second writer listed the markers before the first had written its own.
+    listing = month_table.list_dir_names
+    monkeypatch.setattr(month_table, "list_dir_names", lambda *_: [])
+    table.commit(staged[1])
+    monkeypatch.setattr(month_table, "list_dir_names", listing)
+    assert table.read().first()["rows_written"] == 2

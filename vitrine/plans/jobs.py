@@ -19,7 +19,7 @@ from vitrine.plans import checks, history, kpis, models, scorecard, steps
 from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
-from vitrine.sources.tables import Marketplace
+from vitrine.sources.tables import SCHEMAS, Marketplace
 from vitrine.streaming import incremental_merge, order_stream
 
 # Date the current set of extracts was taken; the run reports on the month it closes.
@@ -172,7 +172,8 @@ def dedupe_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | N
     target = output_dir or fresh_dir(spark, "dedupe_order_lines")
     from vitrine.operators.quality import dedupe_order_lines as dedupe
 
-    dedupe(_tables(spark, tables_dir).order_lines).write.mode("errorifexists").parquet(target)
+    lines = _tables(spark, tables_dir).order_lines.select(*SCHEMAS["order_lines"].fieldNames())
+    dedupe(lines).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

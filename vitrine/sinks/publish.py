@@ -91,10 +91,10 @@ def export_display(display: DataFrame, folder: str) -> str:
 
     Fields holding the separator, a quote or a line break are quoted, with inner quotes
     doubled; no blank is trimmed. Returns the path of the file written under ``folder``.
-    The file is the spreadsheet's single upload, so its rows are gathered by one writer
-    task after a distributed sort.
+    The file is the spreadsheet's single upload, so one task gathers, sorts and writes its
+    rows.
     """
-    ordered = display.orderBy("position").drop("position").coalesce(1)
+    ordered = display.repartition(1).sortWithinPartitions("position").drop("position")
     (
         ordered.write.mode("errorifexists")
         .option("header", True)
@@ -112,6 +112,17 @@ def export_display(display: DataFrame, folder: str) -> str:
     return f"{folder.rstrip('/')}/{parts[0]}"
 
 
+def current_export(spark: SparkSession, output_root: str, month: date) -> str | None:
+    """The display export of the month's committed scorecard run, or None before the first.
+
+    Exports of earlier runs, and of runs that failed before their commit, stay beside it.
+    """
+    run = scorecard_table(spark, f"{output_root}/scorecard").committed_months().get(month)
+    folder = f"{output_root}/export/report_month={month.isoformat()}/run={run}"
+    names = [n for n in list_dir_names(spark, folder) if n.startswith("part-") and n.endswith(".csv")]
+    return f"{folder}/{names[0]}" if run and names else None
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Parse an export file back: every field as text, empty fields as '', and the line
     order (1-based, header excluded) as ``position``."""

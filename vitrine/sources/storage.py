@@ -62,23 +62,27 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file (a progress marker) atomically via a rename.
+def write_text_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file (a progress marker) whole, and say whether this call did.
 
-    Markers are write-once: an existing file is left as it is, so a replayed step
-    that records the same progress twice changes nothing.
+    Markers are write-once: an existing file is left as it is. Of several writers of one
+    path, the one that creates the claim file beside it writes the marker.
     """
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(target):
-        return
+        return False
+    fs.mkdirs(target.getParent())
+    if not fs.createNewFile(jvm.org.apache.hadoop.fs.Path(f"{path}.claim")):
+        return False
     staging = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
     stream = fs.create(staging, True)
     stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    fs.rename(staging, target)
+    if not fs.rename(staging, target):
+        raise OSError(f"could not write {path}")
+    return True
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
