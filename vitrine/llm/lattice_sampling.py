@@ -26,6 +26,8 @@ from vitrine.llm.staging import text_key
 from vitrine.llm.words import chunks, mix, split, utf8
 
 SAMPLES = 2
+#: Texts that share lattices: more of them repeat more words.
+CHUNK_BYTES = 4 << 20
 #: Log-probability of a single byte where no piece fits, below that of any piece.
 BYTE_LOG = -16.0
 
@@ -98,7 +100,7 @@ class Lattice:
                 logs.append(np.full((~fits).sum(), BYTE_LOG))
                 lengths.append(np.full((~fits).sum(), 1))
         start, length, piece, log = map(np.concatenate, (starts, lengths, ids, logs))
-        order = np.lexsort((start, left[start]))
+        order = np.argsort((left[start] << 36) | (start << 10) | length)
         start, length, piece, log = start[order], length[order], piece[order], log[order]
         total = np.zeros(len(data) + 1)
         edges_at = np.searchsorted(left[start], np.arange(1, left.max(initial=0) + 2))
@@ -108,13 +110,14 @@ class Lattice:
             log[begin:end] += beyond
             first = np.flatnonzero(np.diff(own, prepend=-1))
             total[own[first]] = np.logaddexp.reduceat(log[begin:end], first)
-        order = np.argsort(start, kind="stable")
+        # Long pieces are the likely ones, so a draw mostly ends at a node's first edges.
+        order = np.argsort((start << 10) - length)
         self.start, self.length, self.piece = start[order], length[order], piece[order]
         self.log = np.minimum(log[order] - total[self.start], 0.0)
         self.first = np.searchsorted(self.start, np.arange(len(data) + 1))
         summed = np.concatenate([[0.0], np.cumsum(np.exp(self.log))])
         base = summed[self.first[self.start]]
-        self.upto = self.start + np.minimum((summed[1:] - base) / (summed[self.first[self.start + 1]] - base), 1.0)
+        self.upto = (summed[1:] - base) / (summed[self.first[self.start + 1]] - base)
         self.left = left
 
     def walk(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +131,11 @@ class Lattice:
         while len(active):
             step += 1
             draws = _uniform(keys[active] + np.uint64(step))
-            edges = np.searchsorted(self.upto, at[active] + draws, "right")
-            edges = np.minimum(edges, self.first[at[active] + 1] - 1)
+            edges = self.first[at[active]]
+            beyond = np.flatnonzero(self.upto[edges] <= draws)
+            while len(beyond):
+                edges[beyond] += 1
+                beyond = beyond[self.upto[edges[beyond]] <= draws[beyond]]
             paths.append(edges)
             owners.append(active)
             at = at.copy()
@@ -224,7 +230,7 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
         for batch in batches:
             data, offsets = utf8(batch["text"])
             keys = batch["seed"].to_numpy().view(np.uint64)
-            for begin, end in chunks(offsets):
+            for begin, end in chunks(offsets, CHUNK_BYTES):
                 bounds = offsets[begin : end + 1] - offsets[begin]
                 full = np.diff(bounds) > 0
                 # A space before each text, as SentencePiece has it, begins its first word.

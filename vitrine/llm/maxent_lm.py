@@ -1,8 +1,8 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
 A token's probability is that of its class given the context, times that of the word in its
-class given the context. Both are softmaxes over sums of hashed feature rows: the word before,
-the two before together, and the one before last alone (a skip feature). The most frequent
+class given the context. Both are softmaxes over sums of hashed feature rows: one for the word
+before (a bigram feature) and one for the word before that (a skip feature). The most frequent
 words have classes of CLASS_WORDS by frequency; all others share a last class, in which a
 word's probability comes from its count.
 
@@ -32,6 +32,7 @@ ROUNDS = 2
 BATCH_TOKENS = 4096
 SLICE_ROWS = 512
 MERGED_UPDATES = 16
+TASK_PARTITIONS = 8
 
 END, START = np.uint64(1), np.uint64(2)
 
@@ -62,7 +63,7 @@ class Weights:
 
 
 def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a run of texts, each text's number, and hashed context features (3 columns)."""
+    """Tokens of a run of texts, each text's number, and hashed context features (2 columns)."""
     tokens = np.insert(words.hashes, words.first[1:], END)
     first = words.first + np.arange(len(words.first))
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -70,7 +71,7 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before[first[:-1]] = START
     skipped = np.concatenate([[START], before[:-1]])
     skipped[first[:-1]] = START
-    features = np.stack([mix(before * np.uint64(3)), mix(before * np.uint64(5) + mix(skipped)), mix(skipped * np.uint64(7))], 1)
+    features = np.stack([mix(before * np.uint64(3)), mix(skipped * np.uint64(7))], 1)
     return tokens, owner, features
 
 
@@ -125,7 +126,7 @@ def _look_up(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _log_softmax(rows: np.ndarray, table: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = table[rows[:, 0]] + table[rows[:, 1]] + table[rows[:, 2]] + bias
+    scores = table[rows[:, 0]] + table[rows[:, 1]] + bias
     scores -= scores.max(1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
@@ -183,7 +184,8 @@ def _updates(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataF
                 weighed = np.concatenate([(new[part] - old[part]) * seen[part, None], seen[part, None]], 1)
                 yield pa.record_batch({"task": [task], "softmax": [name], "at": [at], "change": [weighed.tobytes()]})
 
-    rows = docs.select("text", F.spark_partition_id().cast("bigint").alias("task"))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, docs.rdd.getNumPartitions() // TASK_PARTITIONS)
+    rows = docs.select("text").coalesce(tasks).select("text", F.spark_partition_id().cast("bigint").alias("task"))
     return rows.mapInArrow(train, "task bigint, softmax string, at bigint, change binary")
 
 
