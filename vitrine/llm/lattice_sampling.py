@@ -26,8 +26,8 @@ from vitrine.llm.staging import text_key
 from vitrine.llm.words import chunks, mix, split, utf8
 
 SAMPLES = 2
-#: Texts that share lattices: more of them repeat more words.
-CHUNK_BYTES = 4 << 20
+#: Texts that share lattices: more of them repeat more words, but need more memory.
+CHUNK_BYTES = 1 << 20
 #: Log-probability of a single byte where no piece fits, below that of any piece.
 BYTE_LOG = -16.0
 
