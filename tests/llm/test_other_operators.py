@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.lattice_sampling import decode_pieces, sample_segmentations
@@ -88,6 +89,17 @@ def test_first_samples_follow_the_model(spark):
         assert abs(row["count"] - expected) < 6 * np.sqrt(expected) + 3
 
 
+def test_inclusion_weighs_samples_without_bias(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = spark.range(20000).selectExpr("id as doc_id", "'the cat' as text")
+    drawn = sample_segmentations(docs, model, samples=3).selectExpr("ids", "log_prob", "exp(log_prob) / inclusion as weight")
+    sums = drawn.groupBy("ids", "log_prob").agg(F.count("*").alias("n"), F.sum("weight").alias("w"), F.sum(F.col("weight") ** 2).alias("w2"))
+    found = sums.where("n >= 500").collect()
+    assert len(found) >= 4
+    for row in found:
+        assert abs(row.w - 20000 * np.exp(row.log_prob)) < 5 * np.sqrt(row.w2)
+
+
 def test_placement_is_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = fill_table(names, 1009), fill_table(names[:-1], 1009)

@@ -27,19 +27,27 @@ from vitrine.llm.words import chunks, mix, split, utf8
 
 SAMPLES = 2
 #: Texts that share lattices: more of them repeat more words, but need more memory.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 #: Log-probability of a single byte where no piece fits, below that of any piece.
 BYTE_LOG = -16.0
 
 _EVERY = np.ones(256, bool)
 _BASE = np.uint64(0xD1342543DE82EF95)
+#: The leading bits of a hash that tell most strings without a piece.
+_HEAD_BITS = 16
+_IS_PIECE, _BEGINS_PIECE = 1, 2
 
 
 @dataclass
 class Pieces:
-    """Hash, id and log-probability of the pieces of each length in bytes, sorted by hash."""
+    """Hash, id and log-probability of the pieces of each length in bytes, sorted by hash.
+
+    heads[length, leading bits of a hash] tells whether a string of that length can be a piece or
+    begin a longer one.
+    """
 
     by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    heads: np.ndarray
     byte_ids: np.ndarray
     texts: list[bytes]
 
@@ -48,6 +56,7 @@ def load_pieces(model_file: str) -> Pieces:
     """The pieces of a SentencePiece BPE model with byte pieces."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     texts, byte_ids, found = [], np.zeros(256, np.int32), {}
+    heads = [(1, 0, 0)]
     for i in range(model.get_piece_size()):
         name = model.id_to_piece(i)
         if model.is_byte(i):
@@ -58,16 +67,20 @@ def load_pieces(model_file: str) -> Pieces:
         special = model.is_control(i) or model.is_unknown(i)
         texts.append(b"" if special else name.replace("▁", " ").encode())
         if texts[-1] and b" " not in texts[-1][1:]:
-            value = np.uint64(0)
-            with np.errstate(over="ignore"):
-                for byte in texts[-1]:
-                    value = value * _BASE + np.uint64(byte + 1)
+            value = 0
+            for length, byte in enumerate(texts[-1], 1):
+                value = (value * int(_BASE) + byte + 1) % 2**64
+                kind = _IS_PIECE if length == len(texts[-1]) else _BEGINS_PIECE
+                heads.append((length, value >> (64 - _HEAD_BITS), kind))
             found.setdefault(len(texts[-1]), []).append((value, i, -np.log(2 - model.get_score(i))))
     tables = {}
     for length, rows in found.items():
-        hashes, ids, logs = (np.array(column) for column in zip(*sorted(rows), strict=True))
-        tables[length] = hashes.astype(np.uint64), ids.astype(np.int32), logs
-    return Pieces(tables, byte_ids, texts)
+        hashes, ids, logs = zip(*sorted(rows), strict=True)
+        tables[length] = np.array(hashes, np.uint64), np.array(ids, np.int32), np.array(logs)
+    lengths, leading, kinds = np.array(heads).T
+    table = np.zeros((lengths.max() + 1, 1 << _HEAD_BITS), np.uint8)
+    np.bitwise_or.at(table, (lengths, leading), kinds.astype(np.uint8))
+    return Pieces(tables, table, byte_ids, texts)
 
 
 class Lattice:
@@ -80,25 +93,30 @@ class Lattice:
     def __init__(self, data: np.ndarray, left: np.ndarray, pieces: Pieces):
         """left is the number of bytes from each place to the end of its word."""
         starts, lengths, ids, logs = [], [], [], []
+
+        def add(at: np.ndarray, length: int, own_ids: np.ndarray, own_logs: np.ndarray | float) -> None:
+            starts.append(at)
+            lengths.append(np.full(len(at), length))
+            ids.append(own_ids)
+            logs.append(np.broadcast_to(own_logs, len(at)))
+
         values = np.zeros(len(data), np.uint64)
         at = np.arange(len(data))
-        for length in range(1, max(pieces.by_length, default=1) + 1):
-            at = at[left[at] >= length]
-            values[at] = values[at] * _BASE + data[at + length - 1] + np.uint64(1)
-            fits = np.zeros(len(at), bool)
-            if length in pieces.by_length:
+        for length in range(1, len(pieces.heads)):
+            values = values * _BASE + data[at + length - 1] + np.uint64(1)
+            heads = pieces.heads[length, values >> np.uint64(64 - _HEAD_BITS)]
+            fits = np.flatnonzero(heads & _IS_PIECE)
+            if len(fits):
                 hashes, own_ids, own_logs = pieces.by_length[length]
-                place = np.minimum(np.searchsorted(hashes, values[at]), len(hashes) - 1)
-                fits = hashes[place] == values[at]
-                starts.append(at[fits])
-                ids.append(own_ids[place[fits]])
-                logs.append(own_logs[place[fits]])
-                lengths.append(np.full(fits.sum(), length))
+                place = np.minimum(np.searchsorted(hashes, values[fits]), len(hashes) - 1)
+                same = hashes[place] == values[fits]
+                fits, place = fits[same], place[same]
+                add(at[fits], length, own_ids[place], own_logs[place])
             if length == 1:
-                starts.append(at[~fits])
-                ids.append(pieces.byte_ids[data[at[~fits]]])
-                logs.append(np.full((~fits).sum(), BYTE_LOG))
-                lengths.append(np.full((~fits).sum(), 1))
+                other = np.delete(at, fits)
+                add(other, 1, pieces.byte_ids[data[other]], BYTE_LOG)
+            longer = np.flatnonzero(((heads & _BEGINS_PIECE) > 0) & (left[at] > length))
+            at, values = at[longer], values[longer]
         start, length, piece, log = map(np.concatenate, (starts, lengths, ids, logs))
         order = np.argsort((left[start] << 36) | (start << 10) | length)
         start, length, piece, log = start[order], length[order], piece[order], log[order]
@@ -119,34 +137,36 @@ class Lattice:
         base = summed[self.first[self.start]]
         self.upto = (summed[1:] - base) / (summed[self.first[self.start + 1]] - base)
         self.left = left
+        # Log-probability of any other edge at the edge's node.
+        with np.errstate(divide="ignore"):
+            self.other = np.log(-np.expm1(self.log))
+        self.other[np.diff(self.first)[self.start] == 1] = -np.inf
 
     def walk(self, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A sampled path from each place to its word's end: edges in order, and whose they are.
 
         keys seed the draws.
         """
-        paths, owners = [], []
+        steps = []
+        sizes = np.zeros(len(at), np.int64)
         active, left = np.arange(len(at)), self.left[at]
-        step = 0
         while len(active):
-            step += 1
-            draws = _uniform(keys[active] + np.uint64(step))
-            edges = self.first[at[active]]
+            draws = _uniform(keys[active] + np.uint64(len(steps) + 1))
+            edges = self.first[at]
             beyond = np.flatnonzero(self.upto[edges] <= draws)
             while len(beyond):
                 edges[beyond] += 1
                 beyond = beyond[self.upto[edges[beyond]] <= draws[beyond]]
-            paths.append(edges)
-            owners.append(active)
-            at = at.copy()
-            at[active] += self.length[edges]
-            left[active] -= self.length[edges]
-            active = active[left[active] > 0]
-        if not paths:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        owner = np.concatenate(owners)
-        order = np.argsort(owner, kind="stable")
-        return np.concatenate(paths)[order], owner[order]
+            steps.append((active, edges))
+            sizes[active] += 1
+            length = self.length[edges]
+            on = np.flatnonzero(left > length)
+            active, at, left = active[on], (at + length)[on], (left - length)[on]
+        path = np.zeros(sizes.sum(), np.int64)
+        begin = np.cumsum(sizes) - sizes
+        for step, (active, edges) in enumerate(steps):
+            path[begin[active] + step] = edges
+        return path, np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _uniform(keys: np.ndarray) -> np.ndarray:
@@ -154,64 +174,107 @@ def _uniform(keys: np.ndarray) -> np.ndarray:
     return ((mix(keys * _BASE) >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52
 
 
-def sample_text(
-    lattice: Lattice, words: np.ndarray, path: np.ndarray, owner: np.ndarray, key: np.uint64, samples: int
-) -> list[tuple[np.ndarray, float, float]]:
-    """Up to samples different segmentations: edges, log-probability and inclusion probability.
+class Sample:
+    """A drawn segmentation, and the best of those not yet drawn that leave its path.
 
-    words lists each word's place in the lattice, path the first sampled path and owner its words.
+    edges is its path and words tells the word of each edge. Segmentations that leave the path
+    before the edge begin belong to other samples, and so do those that go on there with an edge of
+    used. turn is where the best one leaves, value its perturbed log-probability.
     """
 
-    def bounded(logs: np.ndarray, bound: float, salt: int) -> np.ndarray:
-        draws = -np.log(_uniform(key + np.uint64(salt << 40) + np.arange(len(logs), dtype=np.uint64)))
-        return -np.logaddexp(-bound, np.log(draws) - logs)
-
-    def branches(edges: np.ndarray, begin: int, used: list[int], bound: float, salt: int) -> np.ndarray:
-        """Perturbed values of the branches that leave a path from begin on."""
+    def __init__(
+        self, lattice: Lattice, edges: np.ndarray, words: np.ndarray, begin: int, used: list[int], value: float, key: np.uint64
+    ):
+        self.edges, self.words, self.begin, self.used, self.key = edges, words, begin, used, key
         logs = lattice.log[edges]
-        before = np.cumsum(logs) - logs
-        with np.errstate(divide="ignore"):
-            other = np.log(np.maximum(-np.expm1(logs), 0.0))
-            if used:
-                node = lattice.start[edges[begin]]
-                rest = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), [*used, edges[begin]])
-                other[begin] = np.log(np.exp(lattice.log[rest]).sum()) if len(rest) else -np.inf
-        values = np.full(len(edges), -np.inf)
-        single = lattice.first[lattice.start[edges] + 1] - lattice.first[lattice.start[edges]] == 1
-        other[single] = -np.inf
-        values[begin:] = bounded((before + other)[begin:], bound, salt)
-        return values
-
-    value = float(-np.log(-np.log(_uniform(np.array([key]))[0])))
-    found = [(path, owner, branches(path, 0, [], value, 1), {})]
-    while True:
-        best = max(range(len(found)), key=lambda i: found[i][2].max(initial=-np.inf))
-        edges, own, values, used_at = found[best]
-        value = float(values.max(initial=-np.inf))
-        if value == -np.inf or len(found) == samples:
+        upto = np.cumsum(logs)
+        self.log = float(upto[-1]) if len(upto) else 0.0
+        self.leaving = upto - logs + lattice.other[edges]
+        self.leaving[:begin] = -np.inf
+        if used:
+            rest = lattice.log[unused_edges(lattice, edges[begin], [*used, edges[begin]])]
+            self.leaving[begin] = upto[begin] - logs[begin] + np.log(np.exp(rest).sum()) if len(rest) else -np.inf
+        self.find_best(value)
+
+    def find_best(self, bound: float) -> None:
+        """Draw turn and value, given that value is below bound.
+
+        The largest of several Gumbel variables is one itself, so they needn't be drawn one by one.
+        """
+        most = self.leaving.max(initial=-np.inf)
+        if most == -np.inf:
+            self.value = -np.inf
+            return
+        shares = np.cumsum(np.exp(self.leaving - most))
+        self.key = mix(self.key[None] + _BASE)[0]
+        place, height = _uniform(self.key + np.arange(2, dtype=np.uint64))
+        self.turn = int(np.searchsorted(shares, place * shares[-1]))
+        self.value = -float(np.logaddexp(-bound, np.log(-np.log(height)) - most - np.log(shares[-1])))
+
+
+def unused_edges(lattice: Lattice, edge: int, used: list[int]) -> np.ndarray:
+    """Edges that leave the same node as edge, without used."""
+    node = lattice.start[edge]
+    return np.array([e for e in range(lattice.first[node], lattice.first[node + 1]) if e not in used], np.int64)
+
+
+def sample_texts(
+    lattice: Lattice, nodes: np.ndarray, first: np.ndarray, keys: np.ndarray, samples: int
+) -> list[list[tuple[np.ndarray, float, float]]]:
+    """Up to samples different segmentations of each text: edges, log-probability and inclusion probability.
+
+    nodes lists the places of all words in the lattice; those of text i are first[i] to first[i + 1].
+    """
+
+    def seeds_of(key: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return mix(key + word.astype(np.uint64) * np.uint64(1 << 20))
+
+    text = np.repeat(np.arange(len(keys)), np.diff(first))
+    numbers = np.arange(len(nodes))
+    edges, words = lattice.walk(nodes, seeds_of(keys[text], numbers - first[text]))
+    cuts = np.searchsorted(words, first)
+    values = -np.log(-np.log(_uniform(keys)))
+    found = [
+        [Sample(lattice, edges[cuts[i] : cuts[i + 1]], words[cuts[i] : cuts[i + 1]], 0, [], values[i], key)]
+        for i, key in enumerate(keys)
+    ]
+    for _ in range(1, samples):
+        turns, places, tails, seeds = [], [], [], []
+        for i, drawn in enumerate(found):
+            best = max(drawn, key=lambda sample: sample.value)
+            if best.value == -np.inf:
+                continue
+            turn, value = best.turn, best.value
+            used = [*(best.used if turn == best.begin else []), int(best.edges[turn])]
+            rest = unused_edges(lattice, best.edges[turn], used)
+            key = mix(best.key[None])[0]
+            shares = np.cumsum(np.exp(lattice.log[rest]))
+            edge = int(rest[np.searchsorted(shares, _uniform(key[None])[0] * shares[-1])])
+            best.leaving[turn] = -np.inf
+            best.find_best(value)
+            node, word = lattice.start[edge], best.words[turn]
+            inside = lattice.left[node] > lattice.length[edge]
+            tail = numbers[word if inside else word + 1 : first[i + 1]]
+            at = nodes[tail]
+            if inside:
+                at[0] = node + lattice.length[edge]
+            turns.append((drawn, best, turn, edge, used, value, key))
+            places.append(at)
+            tails.append(tail)
+            seeds.append(seeds_of(key, tail - first[i]))
+        if not turns:
             break
-        turn = int(values.argmax())
-        values[turn] = -np.inf
-        node = lattice.start[edges[turn]]
-        used = [*used_at.get(turn, []), int(edges[turn])]
-        rest = np.setdiff1d(np.arange(lattice.first[node], lattice.first[node + 1]), used)
-        salt = len(found) + 1
-        draw = _uniform(np.array([key + np.uint64(salt << 50)]))[0]
-        shares = np.cumsum(np.exp(lattice.log[rest]))
-        edge = int(rest[min(np.searchsorted(shares, draw * shares[-1], "right"), len(rest) - 1)])
-        word, after = own[turn], node + lattice.length[edge]
-        inside = lattice.left[node] > lattice.length[edge]
-        places = np.concatenate([[after] if inside else [], words[word + 1 :]]).astype(np.int64)
-        numbers = np.arange(word if inside else word + 1, len(words))
-        keys = mix(np.uint64(salt) + key + numbers.astype(np.uint64) * np.uint64(1 << 20))
-        tail, tail_owner = lattice.walk(places, keys)
-        new = np.concatenate([edges[:turn], [edge], tail])
-        new_owner = np.concatenate([own[: turn + 1], numbers[tail_owner]])
-        found.append((new, new_owner, branches(new, turn, used, value, salt), {turn: used}))
+        edges, owner = lattice.walk(np.concatenate(places), np.concatenate(seeds))
+        words = np.concatenate(tails)[owner]
+        cuts = np.searchsorted(owner, np.cumsum([0, *map(len, tails)]))
+        for (drawn, best, turn, edge, used, value, key), begin, end in zip(turns, cuts[:-1], cuts[1:], strict=True):
+            path = np.concatenate([best.edges[:turn], [edge], edges[begin:end]])
+            own = np.concatenate([best.words[: turn + 1], words[begin:end]])
+            drawn.append(Sample(lattice, path, own, turn, used, value, key))
     out = []
-    for edges, *_ in found:
-        log = float(lattice.log[edges].sum())
-        out.append((edges, log, float(-np.expm1(-np.exp(min(log - value, 50.0))))))
+    for drawn in found:
+        value = max(sample.value for sample in drawn)
+        out.append([(s.edges, s.log, float(-np.expm1(-np.exp(min(s.log - value, 50.0))))) for s in drawn])
     return out
 
 
@@ -245,20 +308,10 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
                 lattice = Lattice(part[at + np.repeat(words.starts[one_of] - places, sizes)], ends - at, shared.value)
                 nodes = places[kind]
                 first = np.searchsorted(words.starts, bounds)
-                text = np.repeat(np.arange(end - begin), np.diff(first))
-                number = np.arange(len(nodes)) - first[text]
-                edges, owner = lattice.walk(nodes, mix(keys[begin + text] + number.astype(np.uint64) * np.uint64(1 << 20)))
-                cuts = np.searchsorted(owner, first)
                 rows: list[list] = [[], [], [], [], []]
-                for i in range(end - begin):
-                    own = slice(cuts[i], cuts[i + 1])
-                    found = [(edges[:0], 0.0, 1.0)]
-                    if full[i]:
-                        found = sample_text(
-                            lattice, nodes[first[i] : first[i + 1]], edges[own], owner[own] - first[i], keys[begin + i], samples
-                        )
+                for i, found in enumerate(sample_texts(lattice, nodes, first, keys[begin:end], samples), begin):
                     for n, values in enumerate(found, 1):
-                        for column, value in zip(rows, (begin + i, n, *values), strict=True):
+                        for column, value in zip(rows, (i, n, *values), strict=True):
                             column.append(value)
                 ends = np.cumsum([0, *map(len, rows[2])]).astype(np.int32)
                 ids = lattice.piece[np.concatenate(rows[2])] if ends[-1] else np.zeros(0, np.int32)
