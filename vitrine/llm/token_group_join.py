@@ -112,18 +112,46 @@ def near_duplicate_links(
         .dropDuplicates(["text_key"])
         .select("text_key", F.explode("buckets").alias("bucket"))
     )
-    counts = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    counts = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("text_key").alias("hub")).where("n > 1")
     shared = stage(placed.join(counts.hint("merge"), "bucket"), "shared-buckets")
-    home = shared.groupBy("text_key").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("home"))
-    home = stage(home, "home-buckets")
+    one_each = texts.join(shared.select("text_key").distinct().hint("merge"), "text_key", "left_semi")
+    one_each = stage(one_each.dropDuplicates(["text_key"]), "shared-texts")
+
+    # Most texts of a large bucket are like its first one, and then needn't be compared any more.
+    asked = shared.where("text_key != hub").select("text_key", F.col("hub").alias("block")).distinct()
+    hubs = shared.where("text_key != hub").select(F.col("hub").alias("text_key"), F.col("hub").alias("block")).distinct()
+    near_hubs = stage(_compare(one_each, hubs, asked, shingle_words, percent), "links-to-hubs")
+    groups = connected_components(near_hubs).withColumnsRenamed({"node": "text_key", "component": "linked"})
+    known = stage(shared.join(groups, "text_key", "left"), "linked-buckets")
+    own = F.coalesce("linked", "text_key")
+    open_buckets = known.groupBy("bucket").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low != high")
+    known = stage(known.join(open_buckets.select("bucket").hint("merge"), "bucket", "left_semi"), "open-buckets")
+
+    # Blocks hold linked texts, or unlinked ones that share a bucket.
+    home = known.groupBy("text_key", "linked").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("bucket"))
+    home = home.select("text_key", "linked", F.coalesce("linked", "bucket").alias("home"))
     sizes = home.groupBy("home").agg(F.ceil(F.count("*") / F.lit(BLOCK_MEMBERS)).alias("blocks"))
     blocks = home.join(sizes, "home").select(
-        "text_key", F.xxhash64("home", F.pmod(F.xxhash64("text_key"), "blocks")).alias("block")
+        "text_key",
+        F.col("linked").alias("held"),
+        F.xxhash64("home", F.col("linked").isNull(), F.pmod(F.xxhash64("text_key"), "blocks")).alias("block"),
     )
     blocks = stage(blocks, "blocks")
-    in_bucket = shared.join(blocks, "text_key").select("bucket", "block").distinct()
-    queries = shared.select("bucket", "text_key").join(in_bucket, "bucket").select("text_key", "block").distinct()
-    queries = stage(queries, "queries")
+    in_bucket = known.select("bucket", "text_key").join(blocks, "text_key").select("bucket", "block", "held").distinct()
+    # Linked texts ask the unlinked ones, and of two linked groups one asks the other.
+    queries = (
+        known.select("bucket", "text_key", "linked")
+        .join(in_bucket, "bucket")
+        .where("held is null or linked < held")
+        .select("text_key", "block")
+        .distinct()
+    )
+    others = _compare(one_each, blocks.select("text_key", "block"), stage(queries, "queries"), shingle_words, percent)
+    return near_hubs.unionByName(others)
+
+
+def _compare(texts: DataFrame, blocks: DataFrame, queries: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between the texts that queries asks about a block and the members that blocks gives it."""
     parts = queries.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_QUERIES)).cast("int").alias("parts"))
     asked = queries.join(parts, "block").select(
         "text_key", "block", F.pmod(F.xxhash64("text_key", F.lit(1)), "parts").cast("int").alias("part"), F.lit(False).alias("is_member")
@@ -131,18 +159,12 @@ def near_duplicate_links(
     held = blocks.join(parts, "block").select(
         "text_key", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_member")
     )
-    wanted = asked.unionByName(held)
 
     def compare(block: pa.Table) -> pa.Table:
         return _links_in_block(block, shingle_words, percent)
 
-    one_each = texts.join(blocks.select("text_key").hint("merge"), "text_key", "left_semi")
-    one_each = one_each.dropDuplicates(["text_key"])
-    return (
-        wanted.join(one_each, "text_key")
-        .groupBy("block", "part")
-        .applyInArrow(compare, "src bigint, dst bigint")
-    )
+    wanted = asked.unionByName(held).join(texts, "text_key")
+    return wanted.groupBy("block", "part").applyInArrow(compare, "src bigint, dst bigint")
 
 
 def document_profiles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
