@@ -5,10 +5,12 @@ members' shingles. A query document can reach the wanted similarity with a membe
 the union holds enough of the query's own shingles, so a group whose union holds fewer is
 never opened. Opened groups are compared exactly.
 
-Which groups a query looks at comes from min-hash buckets: documents at the threshold share
-at least one of BANDS buckets but for a chance of about 3e-10. Copies count once, however
-many there are, large groups are cut into blocks, and links leave a block as a spanning
-forest, so that no step makes all pairs of a group.
+Which groups a query looks at comes from a prefix filter: with the shingles of every text in
+one common order, two texts at the threshold share a shingle among the first quarter (and
+one) of each, so no link is missed. The order puts frequent shingles last, by a table of
+counts of fixed size; texts that only share a common passage then rarely meet. Copies count
+once, however many there are, large groups are cut into blocks, and links leave a block as a
+spanning forest, so that no step makes all pairs of a group.
 """
 
 from __future__ import annotations
@@ -18,40 +20,60 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.staging import stage, text_key
-from vitrine.llm.words import NOT_SPACE, mix, shingle_sets, word_chunks
+from vitrine.llm.words import NOT_SPACE, shingle_sets, word_chunks
 from vitrine.operators.graph import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BANDS, ROWS = 40, 3
 BLOCK_MEMBERS, BLOCK_QUERIES = 128, 512
+SLOT_BITS = 18
 
-_FACTORS = (mix(np.arange(1, BANDS * ROWS + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
-def bucket_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key for each band of min-hash values of a set; none for an empty set."""
-    if not len(shingles):
-        return np.zeros(0, np.int64)
-    folded = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), 0xFFFFFFFF, np.uint32)
-    for at in range(0, len(folded), 4096):
-        np.minimum(least, (folded[None, at : at + 4096] * _FACTORS[:, None]).min(1), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, ROWS).T:
-        keys = mix(keys * np.uint64(0xD1342543DE82EF95) + column)
-    return keys.view(np.int64)
+
+def _slot_counts(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        for *_, words in word_chunks(batch["text"], NOT_SPACE):
+            for shingles in shingle_sets(words, shingle_words):
+                np.add.at(counts, _slots(shingles), 1)
+    used = np.flatnonzero(counts)
+    yield pa.record_batch({"slot": pa.array(used, pa.int32()), "n": pa.array(counts[used], pa.int64())})
+
+
+def shingle_frequencies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
+    """How many shingles of all texts fall in each slot, a range of shingle hashes.
+
+    There are 2 ** SLOT_BITS slots however large docs is. A frequent shingle stands out from
+    the others of its slot.
+    """
+    counted = docs.select("text").mapInArrow(partial(_slot_counts, shingle_words=shingle_words), "slot int, n bigint")
+    table = counted.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(1 << SLOT_BITS, np.int64)
+    frequencies[table["slot"].to_numpy()] = table["n"].to_numpy()
+    return frequencies
+
+
+def prefix(shingles: np.ndarray, frequencies: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, rare ones first, of which similar sets share at least one."""
+    count = len(shingles) - -(-percent * len(shingles) // 100) + 1 if len(shingles) else 0
+    order = np.lexsort((shingles, frequencies[_slots(shingles)]))
+    return shingles[order[:count]].view(np.int64)
 
 
-def _profiles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _profiles(
+    batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, shingle_words: int, percent: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, end, _, words in word_chunks(batch["text"], NOT_SPACE):
             sets = shingle_sets(words, shingle_words)
-            keys = [bucket_keys(s) for s in sets]
+            keys = [prefix(s, frequencies, percent) for s in sets]
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.record_batch(
                 {
@@ -108,41 +130,55 @@ def near_duplicate_links(
     """
     placed = (
         profiles.where("n_shingles > 0")
-        .select("text_key", "buckets")
+        .select("text_key", F.col("n_shingles").cast("int").alias("size"), "buckets")
         .dropDuplicates(["text_key"])
-        .select("text_key", F.explode("buckets").alias("bucket"))
+        .select("text_key", "size", F.explode("buckets").alias("bucket"))
     )
-    counts = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("text_key").alias("hub")).where("n > 1")
-    shared = stage(placed.join(counts.hint("merge"), "bucket"), "shared-buckets")
+    counts = placed.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.min("text_key").alias("hub"), F.min_by("size", "text_key").alias("hub_size")
+    )
+    shared = stage(placed.join(counts.where("n > 1").hint("merge"), "bucket"), "shared-buckets")
     one_each = texts.join(shared.select("text_key").distinct().hint("merge"), "text_key", "left_semi")
     one_each = stage(one_each.dropDuplicates(["text_key"]), "shared-texts")
 
     # Most texts of a large bucket are like its first one, and then needn't be compared any more.
-    asked = shared.where("text_key != hub").select("text_key", F.col("hub").alias("block")).distinct()
-    hubs = shared.where("text_key != hub").select(F.col("hub").alias("text_key"), F.col("hub").alias("block")).distinct()
+    # Each text asks the one that comes first in most of its buckets and can be similar by size.
+    votes = shared.where("text_key != hub").where(_can_match("size", "hub_size", "hub_size", percent))
+    votes = votes.groupBy("text_key", "hub").agg(F.count("*").alias("votes"))
+    asked = votes.groupBy("text_key").agg(F.max(F.struct("votes", "hub"))["hub"].alias("block"))
+    asked = stage(asked, "hubs")
+    hubs = asked.select(F.col("block").alias("text_key"), "block").distinct()
     near_hubs = stage(_compare(one_each, hubs, asked, shingle_words, percent), "links-to-hubs")
-    groups = connected_components(near_hubs).withColumnsRenamed({"node": "text_key", "component": "linked"})
+    groups = stage(connected_components(near_hubs).withColumnsRenamed({"node": "text_key"}), "linked-texts")
+    groups = _with_parts(groups, "component", BLOCK_MEMBERS)
+    groups = groups.select("text_key", F.struct("parts", "component").alias("linked"))
     known = stage(shared.join(groups, "text_key", "left"), "linked-buckets")
-    own = F.coalesce("linked", "text_key")
-    open_buckets = known.groupBy("bucket").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low != high")
-    known = stage(known.join(open_buckets.select("bucket").hint("merge"), "bucket", "left_semi"), "open-buckets")
+    own = F.coalesce("linked.component", "text_key")
+    open_buckets = known.groupBy("bucket").agg(
+        F.min(own).alias("low"), F.max(own).alias("high"), F.max("linked").alias("largest")
+    )
+    open_buckets = open_buckets.where("low != high").select("bucket", "largest")
+    known = stage(known.join(open_buckets.hint("merge"), "bucket"), "open-buckets")
 
-    # Blocks hold linked texts, or unlinked ones that share a bucket.
+    # Blocks hold texts of one linked group, or unlinked ones that share a bucket.
     home = known.groupBy("text_key", "linked").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("bucket"))
-    home = home.select("text_key", "linked", F.coalesce("linked", "bucket").alias("home"))
-    sizes = home.groupBy("home").agg(F.ceil(F.count("*") / F.lit(BLOCK_MEMBERS)).alias("blocks"))
-    blocks = home.join(sizes, "home").select(
+    home = home.select("text_key", "linked", F.coalesce("linked.component", "bucket").alias("home"))
+    blocks = _with_parts(stage(home, "homes"), "home", BLOCK_MEMBERS).select(
         "text_key",
         F.col("linked").alias("held"),
-        F.xxhash64("home", F.col("linked").isNull(), F.pmod(F.xxhash64("text_key"), "blocks")).alias("block"),
+        F.xxhash64("home", F.col("linked").isNull(), F.pmod(F.xxhash64("text_key"), "parts")).alias("block"),
     )
     blocks = stage(blocks, "blocks")
-    in_bucket = known.select("bucket", "text_key").join(blocks, "text_key").select("bucket", "block", "held").distinct()
-    # Linked texts ask the unlinked ones, and of two linked groups one asks the other.
+    in_bucket = known.select("bucket", "text_key", "size").join(blocks, "text_key").groupBy("bucket", "block", "held")
+    in_bucket = in_bucket.agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    # Unlinked texts ask all blocks of their buckets. Of two linked groups the smaller one asks,
+    # so texts of a bucket's largest group have nothing to ask there.
     queries = (
-        known.select("bucket", "text_key", "linked")
+        known.where("linked is null or linked < largest")
+        .select("bucket", "text_key", "size", "linked")
         .join(in_bucket, "bucket")
-        .where("held is null or linked < held")
+        .where(_can_match("size", "least", "most", percent))
+        .where("linked is null or linked < held")
         .select("text_key", "block")
         .distinct()
     )
@@ -150,14 +186,28 @@ def near_duplicate_links(
     return near_hubs.unionByName(others)
 
 
+def _can_match(size: str, least: str, most: str, percent: int) -> Column:
+    """Whether a set of a size can reach percent with one of between least and most shingles."""
+    return (100 * F.col(size) >= percent * F.col(least)) & (100 * F.col(most) >= percent * F.col(size))
+
+
+def _with_parts(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """rows with the number of parts, of about size rows each, that the rows of their key need.
+
+    Only keys that need several are joined, so rows of a frequent key needn't meet in one task.
+    """
+    parts = rows.groupBy(key).agg(F.ceil(F.count("*") / F.lit(size)).cast("int").alias("parts"))
+    large = stage(parts.where("parts > 1"), "large-keys")
+    return rows.join(large, key, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+
+
 def _compare(texts: DataFrame, blocks: DataFrame, queries: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between the texts that queries asks about a block and the members that blocks gives it."""
-    parts = queries.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_QUERIES)).cast("int").alias("parts"))
-    asked = queries.join(parts, "block").select(
+    asked = _with_parts(queries, "block", BLOCK_QUERIES).select(
         "text_key", "block", F.pmod(F.xxhash64("text_key", F.lit(1)), "parts").cast("int").alias("part"), F.lit(False).alias("is_member")
     )
-    held = blocks.join(parts, "block").select(
-        "text_key", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_member")
+    held = blocks.join(asked.select("block", "part").distinct(), "block").select(
+        "text_key", "block", "part", F.lit(True).alias("is_member")
     )
 
     def compare(block: pa.Table) -> pa.Table:
@@ -167,11 +217,13 @@ def _compare(texts: DataFrame, blocks: DataFrame, queries: DataFrame, shingle_wo
     return wanted.groupBy("block", "part").applyInArrow(compare, "src bigint, dst bigint")
 
 
-def document_profiles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, text_key, n_shingles and min-hash buckets of each document."""
+def document_profiles(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """doc_id, text_key, n_shingles and buckets, the shingles of its prefix, of each document."""
+    frequencies = shingle_frequencies(docs, shingle_words)
     schema = "doc_id bigint, text_key bigint, n_shingles bigint, buckets array<bigint>"
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_key(F.col("text")).alias("text_key"), "text")
-    return rows.mapInArrow(partial(_profiles, shingle_words=shingle_words), schema)
+    profiles = partial(_profiles, frequencies=frequencies, shingle_words=shingle_words, percent=percent)
+    return rows.mapInArrow(profiles, schema)
 
 
 def near_duplicate_components(
@@ -187,7 +239,7 @@ def near_duplicate_components(
     gives a row: repeated rows share a component, and rows without a doc_id never name one
     (component_id is null if no row of the component has an id). Other columns are ignored.
     """
-    profiles = stage(document_profiles(docs, shingle_words), "profiles")
+    profiles = stage(document_profiles(docs, shingle_words, percent), "profiles")
     texts = docs.select(text_key(F.col("text")).alias("text_key"), "text")
     links = near_duplicate_links(texts, profiles, shingle_words, percent)
     roots = connected_components(links).withColumnsRenamed({"node": "text_key", "component": "root"})
