@@ -53,16 +53,15 @@ def left_join_keep_unmatched(
 
 
 def left_join_skipping_null_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key``, with rows whose key is null kept out of
-    the shuffle.
+    """``left`` left-joined to ``right`` on the text column ``key``, with null keys spread over tasks.
 
     Null keys never match, yet a shuffled join would hash every one of them into the same
-    task; those rows bypass the join and get nulls for ``right``'s columns instead.
+    task; those rows are dealt by a hash of their other columns instead, and get nulls for
+    ``right``'s columns. ``left`` is read once.
     """
-    extra = [c for c in right.columns if c != key]
-    matched = left.where(F.col(key).isNotNull()).join(right, on=key, how="left")
-    unmatched = left.where(F.col(key).isNull())
-    for column in extra:
-        unmatched = unmatched.withColumn(column, F.lit(None).cast(right.schema[column].dataType))
-    ordered = [*left.columns, *[c for c in extra if c not in left.columns]]
-    return matched.select(*ordered).unionByName(unmatched.select(*ordered))
+    spread = F.concat(F.lit("null "), F.xxhash64(*[F.col(c) for c in left.columns]).cast("string"))
+    dealt = left.withColumn("_dealt_by", F.coalesce(F.col(key), spread))
+    lookup = right.withColumnRenamed(key, "_lookup_key")
+    # A real key may read like a stand-in, so rows without a key are also kept from matching.
+    matches = (F.col("_dealt_by") == F.col("_lookup_key")) & F.col(key).isNotNull()
+    return dealt.join(lookup, matches, "left").drop("_dealt_by", "_lookup_key")

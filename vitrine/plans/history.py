@@ -211,20 +211,24 @@ def flag_sold_within(tables: Marketplace, window_days: int = 60) -> DataFrame:
     valid line has its SKU and an order date from the listing's date through
     ``window_days`` days later.
 
-    Sale dates are summarised per (SKU, block of ``window_days + 1`` days) as their first
-    and last day. A listing's window [d, d + window_days] lies in d's block and the next,
-    so it sold when the last sale of its own block is on or after d, or the first sale of
-    the next block is on or before d + window_days: two equi-joins on pre-aggregated
-    keys, and no listing is ever compared with each sale of its SKU.
+    Days are cut into blocks of ``window_days + 1``. A listing's window [d, d + window_days]
+    lies in d's block and the next, so it sold when the last sale of its own block is on or
+    after d, or the first sale of the next block is on or before d + window_days. Each sale
+    counts for its own block and for the one before, so both days come from one aggregate
+    per (SKU, block), and no listing is ever compared with each sale of its SKU.
     """
     block_days = window_days + 1
     sales = (
         valid_order_lines(tables.order_lines)
         .where(F.col("sku").isNotNull())
         .select("sku", F.unix_date(text_date(F.col("ordered_at"))).alias("day"))
-        .withColumn("block", F.floor(F.col("day") / block_days))
+        .withColumn("sale_block", F.floor(F.col("day") / block_days))
+        .withColumn("block", F.explode(F.array("sale_block", F.col("sale_block") - 1)))
         .groupBy("sku", "block")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .agg(
+            F.max(F.when(F.col("block") == F.col("sale_block"), F.col("day"))).alias("own_last"),
+            F.min(F.when(F.col("block") < F.col("sale_block"), F.col("day"))).alias("next_first"),
+        )
     )
     listings = (
         online_listings(tables.products)
@@ -241,12 +245,9 @@ def flag_sold_within(tables: Marketplace, window_days: int = 60) -> DataFrame:
         .withColumn("day", F.unix_date("created_day"))
         .withColumn("block", F.floor(F.col("day") / block_days))
     )
-    own = sales.select("sku", "block", F.col("last_day").alias("own_last"))
-    following = sales.select("sku", (F.col("block") - 1).alias("block"), F.col("first_day").alias("next_first"))
     sold = (F.col("own_last") >= F.col("day")) | (F.col("next_first") <= F.col("day") + window_days)
     return (
-        listings.join(own, on=["sku", "block"], how="left")
-        .join(following, on=["sku", "block"], how="left")
+        listings.join(sales, on=["sku", "block"], how="left")
         .withColumn("sold", F.coalesce(sold, F.lit(False)))
         .drop("own_last", "next_first", "block", "day")
     )
@@ -361,21 +362,17 @@ def restated_months(tables: Marketplace) -> DataFrame:
     month = month_start(F.col("ordered_at"))
     orders = (
         valid_order_lines(tables.order_lines)
-        .where(F.col("order_number").isNotNull())
         .select(month.alias("sale_month"), "order_number", "synced_at")
         .groupBy("sale_month", "order_number")
         .agg(F.min("synced_at").alias("first_synced"))
     )
+    # Lines without an order number keep their month in the result but count no order.
     closed = F.col("first_synced") < close_timestamp(F.col("sale_month"))
-    months = valid_order_lines(tables.order_lines).select(month.alias("sale_month")).distinct()
     counts = orders.groupBy("sale_month").agg(
-        F.count(F.when(closed, 1)).alias("closed_count"), F.count(F.lit(1)).alias("final_count")
+        F.count(F.when(closed, F.col("order_number"))).alias("closed_count"),
+        F.count("order_number").alias("final_count"),
     )
-    return months.join(counts, on="sale_month", how="left").select(
-        "sale_month",
-        F.coalesce("closed_count", F.lit(0)).cast("bigint").alias("closed_count"),
-        F.coalesce("final_count", F.lit(0)).cast("bigint").alias("final_count"),
-    ).withColumn("restated", F.col("closed_count") != F.col("final_count"))
+    return counts.withColumn("restated", F.col("closed_count") != F.col("final_count"))
 
 
 def linked_shop_groups(tables: Marketplace) -> DataFrame:

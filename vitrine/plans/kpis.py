@@ -238,13 +238,11 @@ def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame
         .agg(F.count(F.lit(1)).alias("n"))
     )
     # Lines without a SKU all match the same group, the fresh listings without a SKU; its
-    # size is a single number, so those lines skip the join instead of piling into one task.
-    null_matches = listings.where(F.col("sku").isNull()).select("n").first()
-    with_sku = lines.where(F.col("sku").isNotNull()).join(listings.where(F.col("sku").isNotNull()), "sku", "left")
-    without_sku = lines.where(F.col("sku").isNull()).withColumn("n", F.lit(null_matches[0] if null_matches else 0))
-    return with_sku.unionByName(without_sku.select(*with_sku.columns)).select(
-        "line_id", "sku", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("fresh_matches")
-    )
+    # size is a single number, added after the join.
+    null_matches = listings.where(F.col("sku").isNull()).agg(F.max("n")).scalar()
+    matched = left_join_skipping_null_keys(lines, listings.where(F.col("sku").isNotNull()), "sku")
+    count = F.when(F.col("sku").isNull(), null_matches).otherwise(F.col("n"))
+    return matched.select("line_id", "sku", F.coalesce(count, F.lit(0)).cast("bigint").alias("fresh_matches"))
 
 
 def order_size_distribution(tables: Marketplace, params: ReportParams) -> DataFrame:
