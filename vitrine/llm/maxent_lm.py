@@ -1,8 +1,8 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
 A token's probability is that of its class given the context, times that of the word in its
-class given the context. Both are softmaxes over sums of hashed feature rows: one for the word
-before (a bigram feature) and one for the word before that (a skip feature). The most frequent
+class given the context. Both are softmaxes over sums of hashed feature rows: the word before,
+the two before together, and the one before last alone (a skip feature). The most frequent
 words have classes of CLASS_WORDS by frequency; all others share a last class, in which a
 word's probability comes from its count.
 
@@ -63,7 +63,7 @@ class Weights:
 
 
 def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a run of texts, each text's number, and hashed context features (2 columns)."""
+    """Tokens of a run of texts, each text's number, and hashed context features (3 columns)."""
     tokens = np.insert(words.hashes, words.first[1:], END)
     first = words.first + np.arange(len(words.first))
     owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -71,7 +71,7 @@ def _with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before[first[:-1]] = START
     skipped = np.concatenate([[START], before[:-1]])
     skipped[first[:-1]] = START
-    features = np.stack([mix(before * np.uint64(3)), mix(skipped * np.uint64(7))], 1)
+    features = np.stack([mix(before * np.uint64(3)), mix(before * np.uint64(5) + mix(skipped)), mix(skipped * np.uint64(7))], 1)
     return tokens, owner, features
 
 
@@ -125,10 +125,14 @@ def _look_up(vocabulary: Vocabulary, tokens: np.ndarray) -> tuple[np.ndarray, np
     return np.where(known, vocabulary.ranks[at], 1 << 40), np.where(known, vocabulary.counts[at], 0)
 
 
-def _log_softmax(rows: np.ndarray, table: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    scores = table[rows[:, 0]] + table[rows[:, 1]] + bias
+def _scores(rows: np.ndarray, table: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Unnormalised log-probabilities of all outputs, the largest of each token 0."""
+    scores = table[rows[:, 0]]
+    for column in rows.T[1:]:
+        scores += table[column]
+    scores += bias
     scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    return scores
 
 
 def _passes(ranks: np.ndarray, features: np.ndarray, modelled: int, weights: Weights):
@@ -172,7 +176,9 @@ def _updates(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataF
                         touched, _passes(ranks[part], features[part], vocabulary.modelled, now), strict=True
                     ):
                         if len(rows):
-                            error = np.exp(_log_softmax(rows, table, bias))
+                            error = _scores(rows, table, bias)
+                            np.exp(error, out=error)
+                            error /= error.sum(1, keepdims=True)
                             error[np.arange(len(rows)), wanted] -= 1
                             _descend(table, seen, rows, error)
         for name, seen, new, old in (
@@ -234,8 +240,9 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFra
                         ranks[part], features[part], vocabulary.modelled, weights
                     ):
                         if len(rows):
-                            found = _log_softmax(rows, table, bias)[np.arange(len(rows)), wanted]
-                            logs[part][of] += found / np.log(10)
+                            scores = _scores(rows, table, bias)
+                            found = scores[np.arange(len(rows)), wanted]
+                            logs[part][of] += (found - np.log(np.exp(scores, out=scores).sum(1))) / np.log(10)
                 n = end - start
                 plain = np.log10(counts + 1)
                 rare = ranks >= vocabulary.modelled
