@@ -43,10 +43,16 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 ENDS_BEFORE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
 
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar\w*|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner"
+_ASIDE_WORD = (
+    r"(?:nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar\w*|aside|ads?|advert\w*|sponsor\w*|promo\w*|banner"
     r"|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|subscri\w*|signup|login|search\w*|comments?|commentlist"
-    r"|repl(?:y|ies)|disqus|respond|share|sharing|social|related|recommend\w*|widgets?|pagination|pager|skip)(?=$|[\s_-])",
+    r"|repl(?:y|ies)|disqus|respond|share|sharing|social|related|recommend\w*|widgets?|pagination|pager|skip)"
+)
+#: Whole class names and ids. Those like has-sidebar or entry-header name something else.
+ASIDE_NAMES = re.compile(
+    r"(?<!\S)(?!(?:post|entry|article|page)[_-]+header)(?:(?:site|main|top|bottom|left|right|post|entry|article|page)[_-]+)?"
+    rf"{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|list|items?|box|bar|slot|unit|area|section|form|links?|buttons?|posts?|articles?|stories"
+    r"|text|legal|copyright|info|left|right|top|bottom|\d+))*(?!\S)",
     re.IGNORECASE,
 )
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "alert", "dialog", "menu", "menubar"}
@@ -58,16 +64,19 @@ ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 def page_blocks(html: str) -> list[tuple[str, bool, str]]:
     """(node, whether in an article element, text) of each block of a page, in page order.
 
-    Elements that aren't part of the article are left out. br is white space.
+    Elements that aren't part of the article are left out, unless the page's only article element
+    stands in one and has most of the text. br is white space.
     """
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     blocks: list[tuple[str, bool, str]] = []
+    wrapped: list[bool] = []
     parts: list[str] = []
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text and not stack[-1][3]:
             blocks.append((stack[-1][1], stack[-1][2], text))
+            wrapped.append(stack[-1][4])
         parts.clear()
 
     at, token = 0, TOKEN.search(html)
@@ -89,16 +98,24 @@ def page_blocks(html: str) -> list[tuple[str, bool, str]]:
             elif tag not in EMPTY:
                 if stack[-1][0] == "p" or stack[-1][0] in ENDS_BEFORE.get(tag, ()):
                     stack.pop()
-                _, path, in_article, aside = stack[-1]
+                _, path, in_article, aside, in_aside = stack[-1]
                 names = " ".join(a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(token[3]) if a[0].lower() in ("class", "id"))
+                if aside and tag in ARTICLE and not in_article:
+                    aside, in_aside = False, True
                 aside = aside or _is_aside(tag, token[3], in_article)
-                stack.append((tag, f"{path}/{tag}.{names}" if names else f"{path}/{tag}", in_article or tag in ARTICLE, aside))
+                path = f"{path}/{tag}.{names}" if names else f"{path}/{tag}"
+                stack.append((tag, path, in_article or tag in ARTICLE, aside, in_aside))
         elif tag and token[1] and any(entry[0] == tag for entry in stack):
             end_block()
             del stack[max(i for i, entry in enumerate(stack) if entry[0] == tag) :]
         token = TOKEN.search(html, at)
     parts.append(html[at:])
     end_block()
+    if any(wrapped):
+        others = [block for block, inside in zip(blocks, wrapped, strict=True) if not inside]
+        length = sum(len(text) for *_, text in others)
+        if any(in_article for _, in_article, _ in others) or 2 * length >= sum(len(text) for *_, text in blocks):
+            return others
     return blocks
 
 
