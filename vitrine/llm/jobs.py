@@ -10,12 +10,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.collocations import mine_collocations
 from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.lattice_sampling import sample_segmentations
 from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.shard_table import place_rows
+from vitrine.llm.simhash_index import fingerprint_components
 from vitrine.llm.site_style_tree import main_text
 from vitrine.llm.token_group_join import near_duplicate_components
 from vitrine.llm.toxicity import fit, score_toxicity
@@ -115,3 +117,13 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def sampled_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Two sampled segmentations of every document."""
     return sample_segmentations(read_table(spark, tables, "documents"), piece_model())
+
+
+def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprint of every document, and the group of documents with close ones."""
+    return fingerprint_components(read_table(spark, tables, "documents"))
+
+
+def telling_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The most telling phrases of each language in the documents."""
+    return mine_collocations(read_table(spark, tables, "documents"))
