@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from vitrine.plans import kpis, scorecard
 from vitrine.plans.params import ReportParams
 from vitrine.sinks.month_table import MonthTable, Staged
+from vitrine.sources.landing import SNAPSHOT_EXTRACTS, Extract, land_extract_snapshot, load_snapshot
 from vitrine.sources.schema_check import require_columns
 from vitrine.sources.storage import list_dir_names
 from vitrine.sources.tables import SHOP_COLUMNS, Marketplace
@@ -202,3 +203,21 @@ def monthly_report(tables: Marketplace, params: ReportParams, output_root: str)
     kpi_table.commit(staged_kpis)
     metrics_table.commit(staged_metrics)
     return card_table.read().where(F.col("report_month") == F.lit(month))
+
+
+def monthly_report_from_extracts(
+    spark: SparkSession,
+    source_dir: str,
+    snapshot_root: str,
+    output_root: str,
+    params: ReportParams,
+    extracts: Sequence[Extract] = SNAPSHOT_EXTRACTS,
+) -> DataFrame:
+    """The monthly run from raw CSV extracts: land them under the run date, load that
+    snapshot and publish the month's report from it.
+
+    A missing extract or required header stops the run before anything is published.
+    Repeating the run lands and publishes the same rows again in place of the earlier ones.
+    """
+    land_extract_snapshot(spark, source_dir, snapshot_root, params.as_of, extracts)
+    return monthly_report(load_snapshot(spark, snapshot_root, params.as_of), params, output_root)

@@ -101,3 +101,21 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
+
+
+_MARKER_DIGITS = 8
+
+
+def append_marker(spark: SparkSession, folder: str, text: str) -> None:
+    """Add ``text`` to ``folder`` as its next numbered marker, whole or not at all."""
+    taken = [int(n.split(".")[0]) for n in list_dir_names(spark, folder) if n.endswith(".json")]
+    number = max(taken, default=-1) + 1
+    # Another writer may take the number first; the later marker is the current one.
+    while not write_text_file(spark, f"{folder}/{number:0{_MARKER_DIGITS}d}.json", text):
+        number += 1
+
+
+def read_markers(spark: SparkSession, folder: str) -> list[str]:
+    """Texts of the markers in ``folder``, oldest first."""
+    names = [n for n in list_dir_names(spark, folder) if n.endswith(".json")]
+    return [read_text_file(spark, f"{folder}/{name}") for name in sorted(names)]
