@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from vitrine.plans import checks, history, jobs, kpis, scorecard, steps
+from vitrine.plans import checks, discounts, history, jobs, kpis, reconciliation, restatement, scorecard, steps
 from vitrine.streaming import incremental_merge, order_stream
 
 PAIRS = {
@@ -66,6 +66,10 @@ PAIRS = {
     "stream_closed_month_order_count": order_stream.STREAM_CLOSED_MONTH_ORDER_COUNT_SQL,
     "stream_daily_gmv": order_stream.STREAM_DAILY_GMV_SQL,
     "stream_seller_month_gmv": order_stream.STREAM_SELLER_MONTH_GMV_SQL,
+    "shop_discounts": discounts.SHOP_DISCOUNTS_SQL,
+    "kpi_history_restated": restatement.KPI_HISTORY_RESTATED_SQL,
+    "gmv_reconciliation": reconciliation.GMV_RECONCILIATION_SQL,
+    "scorecard_month_diff": restatement.SCORECARD_MONTH_DIFF_SQL,
     "incremental_order_lines_merge": incremental_merge.INCREMENTAL_ORDER_LINES_MERGE_SQL,
 }
 

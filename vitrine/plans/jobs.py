@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import add_months, month_range
 from vitrine.operators import sketches
-from vitrine.plans import checks, history, kpis, models, scorecard, steps
+from vitrine.plans import checks, discounts, history, kpis, models, reconciliation, restatement, scorecard, steps
 from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
@@ -419,3 +419,30 @@ def kpi_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI history as one row per month with a column per listed manager."""
     months = month_range(HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH)
     return kpis.kpi_sheet_rows(_tables(spark, tables_dir), months, REPORT_MANAGERS)
+
+
+def shop_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shop, how often and how far its products sell below their asking price."""
+    return discounts.shop_discounts(_tables(spark, tables_dir))
+
+
+def gmv_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order line of the reporting month by what the scorecard makes of it."""
+    return reconciliation.gmv_reconciliation(_tables(spark, tables_dir), STANDING_RUN)
+
+
+def kpi_history_restated(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the KPI history as of each month's close, republish it from all lines, and
+    return first and republished values side by side."""
+    table = restatement.restated_kpi_table(spark, output_dir or fresh_dir(spark, "kpi_history_restated"))
+    restatement.publish_restated_history(_tables(spark, tables_dir), REPORT_MANAGERS, table)
+    return restatement.restated_kpis(table)
+
+
+def scorecard_month_diff(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the scorecards of the reporting month and the one before, and compare them."""
+    tables = _tables(spark, tables_dir)
+    table = publish.scorecard_table(spark, output_dir or fresh_dir(spark, "scorecard"))
+    months = [STANDING_RUN.previous, STANDING_RUN.month]
+    publish.publish_scorecards(tables, months, REPORT_MANAGERS, table)
+    return restatement.scorecard_month_diff(table, *months)

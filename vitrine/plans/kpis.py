@@ -18,7 +18,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.periods import text_month, text_year
+from vitrine.functions.periods import close_timestamp, text_month, text_year
 from vitrine.operators.aggregates import (
     distinct_count,
     month_index,
@@ -50,7 +50,8 @@ def _order_lines(tables: Marketplace, months: Sequence[date]) -> DataFrame:
     return prune_order_months(tables.order_lines, months_in_scope(months))
 
 
-def _sale_index() -> F.Column:
+def sale_index() -> F.Column:
+    """Index of the month in which a line was ordered."""
     return month_index(text_year(F.col("ordered_at")), text_month(F.col("ordered_at")))
 
 
@@ -58,14 +59,41 @@ def _created_index() -> F.Column:
     return month_index(text_year(F.col("created_at")), text_month(F.col("created_at")))
 
 
-def _lines_per_seller_sku(tables: Marketplace, months: Sequence[date], match_null_keys: bool) -> DataFrame:
-    """Valid lines counted per (seller, SKU, reporting month) over each month and the one before."""
+def _landed_by_close(index: F.Column) -> F.Column:
+    """True for a line that had landed when the month of this index closed."""
+    return F.col("synced_at") < close_timestamp(month_of_index(index))
+
+
+def _lines_per_seller_sku(
+    tables: Marketplace, months: Sequence[date], match_null_keys: bool, at_close: bool = False
+) -> DataFrame:
+    """Valid lines counted per (seller, SKU, reporting month) over each month and the one before.
+
+    With ``at_close`` a reporting month counts only the lines that had landed when it closed.
+    """
     keys, scope = report_scope(months)
     lines = valid_order_lines(_order_lines(tables, months)).where(F.col("seller_id").isNotNull())
     if not match_null_keys:
         lines = lines.where(F.col("sku").isNotNull())
+    if at_close:
+        # A line that lands after its own month closed can still be in time for the next report.
+        landed = (
+            lines.select("seller_id", "sku", "synced_at", sale_index().alias("idx"))
+            .where(F.col("idx").isin(scope))
+            .groupBy("seller_id", "sku", "idx")
+            .agg(
+                F.count(F.when(_landed_by_close(F.col("idx")), 1)).alias("own"),
+                F.count(F.when(_landed_by_close(F.col("idx") + 1), 1)).alias("next"),
+            )
+        )
+        slots = landed.select("seller_id", "sku", "own", "next", this_and_next_month(F.col("idx")).alias("slot"))
+        return (
+            slots.where(F.col("slot.report_index").isin(keys))
+            .groupBy("seller_id", "sku", F.col("slot.report_index").alias("report_index"))
+            .agg(F.sum(F.when(F.col("slot.in_month"), F.col("own")).otherwise(F.col("next"))).alias("lines"))
+        )
     per_month = (
-        lines.select("seller_id", "sku", _sale_index().alias("idx"))
+        lines.select("seller_id", "sku", sale_index().alias("idx"))
         .where(F.col("idx").isin(scope))
         .groupBy("seller_id", "sku", "idx")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -98,9 +126,11 @@ def _listings_per_sku(tables: Marketplace, months: Sequence[date], match_null_ke
     )
 
 
-def fresh_pairs_per_seller(tables: Marketplace, months: Sequence[date], match_null_keys: bool = True) -> DataFrame:
+def fresh_pairs_per_seller(
+    tables: Marketplace, months: Sequence[date], match_null_keys: bool = True, at_close: bool = False
+) -> DataFrame:
     """Per (seller, reporting month): pairs of a valid line and a fresh listing sharing a SKU."""
-    lines = _lines_per_seller_sku(tables, months, match_null_keys).alias("l")
+    lines = _lines_per_seller_sku(tables, months, match_null_keys, at_close).alias("l")
     listings = _listings_per_sku(tables, months, match_null_keys).alias("f")
     sku_match = F.col("l.sku").eqNullSafe(F.col("f.sku")) if match_null_keys else F.col("l.sku") == F.col("f.sku")
     return (
@@ -116,7 +146,11 @@ def _manager_months(spark, managers: Sequence[str], months: Sequence[date]) -> D
 
 
 def fresh_listing_sales_by_month(
-    tables: Marketplace, months: Sequence[date], managers: Sequence[str], match_null_keys: bool = True
+    tables: Marketplace,
+    months: Sequence[date],
+    managers: Sequence[str],
+    match_null_keys: bool = True,
+    at_close: bool = False,
 ) -> DataFrame:
     """Per (reporting month, listed manager): fresh-listing sales, zeros included."""
     shops = (
@@ -124,7 +158,7 @@ def fresh_listing_sales_by_month(
         .groupBy("seller_id", "manager")
         .agg(F.count(F.lit(1)).alias("shops"))
     )
-    pairs = fresh_pairs_per_seller(tables, months, match_null_keys)
+    pairs = fresh_pairs_per_seller(tables, months, match_null_keys, at_close)
     totals = (
         pairs.join(shops, on="seller_id", how="inner")
         .groupBy("manager", month_of_index(F.col("report_index")).alias("report_month"))
@@ -171,13 +205,17 @@ def fresh_sales_by_shop(tables: Marketplace, params: ReportParams) -> DataFrame:
     )
 
 
-def order_counts(order_lines: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Per reporting month: distinct non-null order numbers among its valid lines, 0 if none."""
+def order_counts(order_lines: DataFrame, months: Sequence[date], at_close: bool = False) -> DataFrame:
+    """Per reporting month: distinct non-null order numbers among its valid lines, 0 if none.
+
+    With ``at_close`` only lines that had landed when the month closed count.
+    """
     keys, _ = report_scope(months)
+    lines = valid_order_lines(prune_order_months(order_lines, months))
     counted = (
-        valid_order_lines(prune_order_months(order_lines, months))
+        (lines.where(_landed_by_close(sale_index())) if at_close else lines)
         .where(F.col("order_number").isNotNull())
-        .select("order_number", _sale_index().alias("idx"))
+        .select("order_number", sale_index().alias("idx"))
         .where(F.col("idx").isin(keys))
         .groupBy("idx")
         .agg(distinct_count("order_number").alias("order_count"))
@@ -195,12 +233,17 @@ def monthly_order_count(tables: Marketplace, params: ReportParams) -> DataFrame:
     return order_counts(tables.order_lines, [params.month])
 
 
-def kpi_rows(tables: Marketplace, months: Sequence[date], managers: Sequence[str]) -> DataFrame:
-    """KPI history rows in long form: (report_month, metric, manager, value)."""
-    fresh = fresh_listing_sales_by_month(tables, months, managers).select(
+def kpi_rows(
+    tables: Marketplace, months: Sequence[date], managers: Sequence[str], at_close: bool = False
+) -> DataFrame:
+    """KPI history rows in long form: (report_month, metric, manager, value).
+
+    With ``at_close`` each month's values are those of its close, without lines that landed later.
+    """
+    fresh = fresh_listing_sales_by_month(tables, months, managers, at_close=at_close).select(
         "report_month", F.lit("fresh_listing_sales").alias("metric"), "manager", F.col("fresh_sales").alias("value")
     )
-    orders = order_counts(tables.order_lines, months).select(
+    orders = order_counts(tables.order_lines, months, at_close).select(
         "report_month",
         F.lit("order_count").alias("metric"),
         F.lit(None).cast("string").alias("manager"),
@@ -215,7 +258,7 @@ def attribute_sales(tables: Marketplace, params: ReportParams) -> DataFrame:
     keys, scope = report_scope([params.month])
     lines = (
         valid_order_lines(_order_lines(tables, [params.month]))
-        .where(_sale_index().isin(scope))
+        .where(sale_index().isin(scope))
         .select("line_id", "order_number", "sku", "seller_id", "gmv")
     )
     shops = managed_shops(tables.shops, tables.managers, params.managers).select("seller_id", "shop_id", "manager")
@@ -228,7 +271,7 @@ def match_fresh_listings(tables: Marketplace, params: ReportParams) -> DataFrame
     """Each valid line of the two months with the number of listings created in those
     months that carry its SKU (a null SKU matching a null SKU)."""
     keys, scope = report_scope([params.month])
-    lines = valid_order_lines(_order_lines(tables, [params.month])).where(_sale_index().isin(scope)).select(
+    lines = valid_order_lines(_order_lines(tables, [params.month])).where(sale_index().isin(scope)).select(
         "line_id", "sku"
     )
     listings = (
@@ -251,7 +294,7 @@ def order_size_distribution(tables: Marketplace, params: ReportParams) -> DataFr
     sizes = (
         valid_order_lines(prune_order_months(tables.order_lines, [params.month]))
         .where(F.col("order_number").isNotNull())
-        .where(_sale_index().isin(keys))
+        .where(sale_index().isin(keys))
         .groupBy("order_number")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
