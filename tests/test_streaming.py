@@ -135,3 +135,20 @@ def test_lines_landing_later_on_a_merged_day_are_merged(spark, sf0001, scratch):
             incremental_merge.merge_landing_days(spark, spark.createDataFrame(rows, schema), root, step=step)
         merged = incremental_merge.current_table(spark, root).select("line_id", "gmv").collect()
         assert sorted(map(tuple, merged)) == [(1, "2"), (2, "1"), (3, "1"), (4, "1")]
+
+
+def test_state_of_closed_months_goes(spark, sf0001, scratch):
+    parts = _land_in_parts(spark, sf0001, os.path.join(scratch, "parts"), 12)
+    landing = os.path.join(scratch, "landing")
+    _files_of(parts, landing)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    run = order_stream.run_closed_month_order_counts(spark, landing, os.path.join(scratch, "m"), 1)
+    counts = order_stream.run_to_end(run)
+    assert spark.conf.get(setting) == before
+    operators = {op["operatorName"]: op for op in run.query.lastProgress["stateOperators"]}
+    orders = operators["dedupeWithinWatermark"]
+    assert any(name.startswith("rocksdb") for name in orders["customMetrics"])
+    # Landing times span over two years; only the orders of the last months are still held.
+    counted = sum(row["order_count"] for row in counts.collect())
+    assert 0 < orders["numRowsTotal"] < counted / 3

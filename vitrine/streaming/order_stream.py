@@ -18,6 +18,11 @@ rewriting only the months the batch touched. A restarted query resumes from its
 checkpoint: Spark replays an unfinished batch, and replaying an upsert gives the same
 table, so nothing is lost or counted twice.
 
+State lives in RocksDB on the executors' disks, as the ids of counted lines and orders
+outgrow memory. The month view forgets an order once no further line of it can count:
+lines count only until their month closes, so those of one order land within a bounded
+span of days. Line ids of the seller view are kept for good, as it has no lateness bound.
+
 The month and day views also publish what has closed: each result row keeps the latest
 landing time among its counted lines, the largest of those is the landing clock, and
 after every micro-batch the rows whose bound the clock has passed are published to a
@@ -27,7 +32,8 @@ rows changed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +48,16 @@ from vitrine.plans.sql_fragments import VALID_LINE, amount_of, month_start_of
 from vitrine.sinks.month_table import MonthTable
 from vitrine.sources.tables import SCHEMAS
 
+# State on disk, of which each micro-batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Longest span of landing days among one order's lines that count for a month: the month
+# itself and the days until it closes.
+ORDER_SPAN_DAYS = 36
+
 # Days after a sale day's end during which its lines still count in the daily view.
 DAILY_GRACE_DAYS = 3
 
@@ -101,6 +117,22 @@ def publish_closed(table: MonthTable, closed: MonthTable, bound: Callable[[], F.
         closed.publish(now_closed.where(F.col("report_month").isin(months)), months, count_rows=False)
 
 
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB; the session's settings stay."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _run(
     query_df: DataFrame,
     run: StreamRun,
@@ -121,7 +153,8 @@ def _run(
     writer = query_df.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger_once:
         writer = writer.trigger(availableNow=True)
-    return StreamRun(writer.start(), run.table, run.closed)
+    with disk_state(run.table.spark):
+        return StreamRun(writer.start(), run.table, run.closed)
 
 
 def _table(spark: SparkSession, root: str, fields: Sequence[T.StructField]) -> MonthTable:
@@ -130,7 +163,12 @@ def _table(spark: SparkSession, root: str, fields: Sequence[T.StructField]) -> M
 
 def closed_month_order_counts(lines: DataFrame, cutoff_day: int = 5) -> DataFrame:
     """Streaming plan: distinct valid orders per sale month among lines landed before
-    the month closed, with the month as ``report_month``."""
+    the month closed, with the month as ``report_month``.
+
+    An order is remembered until the landing clock has moved on by twice ORDER_SPAN_DAYS,
+    so state holds the orders of the last months only. Lines must arrive roughly in landing
+    order: one that comes ORDER_SPAN_DAYS behind the latest is taken for a late copy.
+    """
     month = month_start(F.col("ordered_at"))
     counted = (
         lines.where(is_valid_line() & F.col("order_number").isNotNull())
@@ -138,7 +176,8 @@ def closed_month_order_counts(lines: DataFrame, cutoff_day: int = 5) -> DataFram
         .where(F.col("synced_at") < close_timestamp(F.col("sale_month"), cutoff_day))
     )
     return (
-        counted.dropDuplicates(["sale_month", "order_number"])
+        counted.withWatermark("synced_at", f"{ORDER_SPAN_DAYS} days")
+        .dropDuplicatesWithinWatermark(["sale_month", "order_number"])
         .groupBy("sale_month")
         .agg(F.count(F.lit(1)).alias("order_count"), F.max("synced_at").alias("last_landed"))
         .select(F.col("sale_month").alias("report_month"), "sale_month", "order_count", "last_landed")
