@@ -7,7 +7,7 @@ weights come from at most FIT_ROWS labelled texts; the model is a fixed-size tab
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ FIT_ROWS = 20_000
 FEATURES, LEAST_TEXTS = 8192, 5
 SIZES = (3, 4, 5)
 TABLE_BITS = 20
+_FIT_TEXTS = 1024
 
 
 @dataclass
@@ -81,25 +82,43 @@ def _text_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _fit_weights(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, toxic: np.ndarray, steps: int = 300, penalty: float = 1e-4
+    features: np.ndarray, ends: np.ndarray, ratios: np.ndarray, toxic: np.ndarray, steps: int = 300, penalty: float = 1e-4
 ) -> tuple[np.ndarray, float]:
-    """Logistic regression by accelerated gradient descent on a sparse matrix."""
-    n, width = len(toxic), int(features.max(initial=-1)) + 1
+    """Logistic regression by accelerated gradient descent over the features that texts hold.
+
+    Text i holds features[ends[i] : ends[i + 1]], each with its ratio as value. Texts are read a
+    thousand at a time, so that only their feature numbers are kept in memory.
+    """
+    n = len(toxic)
+
+    def slope_at(weights: np.ndarray, error_of: Callable[[np.ndarray, slice], np.ndarray]) -> np.ndarray:
+        """Sums over texts of error times value, for each feature and the bias."""
+        scaled, total, bias = weights[:-1] * ratios, np.zeros(len(ratios)), 0.0
+        for at in range(0, n, _FIT_TEXTS):
+            texts = slice(at, min(at + _FIT_TEXTS, n))
+            held = features[ends[at] : ends[texts.stop]].astype(np.intp)
+            owner = np.repeat(np.arange(texts.stop - at), np.diff(ends[at : texts.stop + 1]))
+            error = error_of(np.bincount(owner, scaled[held], texts.stop - at) + weights[-1], texts)
+            total += np.bincount(held, error[owner], len(ratios))
+            bias += error.sum()
+        return np.append(total * ratios, bias)
+
     # The largest eigenvalue of the matrix product bounds the curvature.
-    probe = np.ones(width + 1)
+    probe = np.ones(len(ratios) + 1)
     size = 1.0
     for _ in range(20):
-        probe /= np.linalg.norm(probe)
-        out = np.bincount(rows, values * probe[features], n) + probe[-1]
-        probe = np.append(np.bincount(features, values * out[rows], width), out.sum())
+        probe = slope_at(probe / np.linalg.norm(probe), lambda score, _: score)
         size = np.linalg.norm(probe)
     step = 1 / (0.3 * size / n + penalty)
-    weights = np.zeros(width + 1)
+
+    def error(score: np.ndarray, texts: slice) -> np.ndarray:
+        return (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic[texts]) / n
+
+    weights = np.zeros(len(ratios) + 1)
     ahead = weights
     for i in range(steps):
-        score = np.bincount(rows, values * ahead[features], n) + ahead[-1]
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / n
-        slope = np.append(np.bincount(features, values * error[rows], width) + penalty * ahead[:-1], error.sum())
+        slope = slope_at(ahead, error)
+        slope[:-1] += penalty * ahead[:-1]
         new = ahead - step * slope
         ahead = new + i / (i + 3) * (new - weights)
         weights = new
@@ -149,18 +168,14 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         for batch in batches:
             for at, end, owner, held in held_features(batch["text"], place >= 0):
                 ends = np.searchsorted(owner, np.arange(end - at + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(ends, place[held].astype(np.int32))
+                lists = pa.ListArray.from_arrays(ends, place[held].astype(np.int16))
                 yield pa.record_batch({"toxic": batch["toxic"][at:end], "features": lists})
 
-    rows = labelled.mapInArrow(features, "toxic int, features array<int>").toArrow()
+    rows = labelled.mapInArrow(features, "toxic int, features array<smallint>").toArrow()
     lists = rows["features"].combine_chunks()
-    counts = np.diff(lists.offsets.to_numpy())
-    held = lists.flatten().to_numpy()
     ratios = telling["ratio"].to_numpy()
-    weights, bias = _fit_weights(
-        np.repeat(np.arange(len(counts)), counts), held, ratios[held], rows["toxic"].to_numpy().astype(float)
-    )
-    table[grams[: len(weights)]] = weights * ratios[: len(weights)]
+    weights, bias = _fit_weights(lists.flatten().to_numpy(), lists.offsets.to_numpy(), ratios, rows["toxic"].to_numpy().astype(float))
+    table[grams] = weights * ratios
     return Model(table, bias)
 
 
