@@ -5,8 +5,10 @@ members' shingles. A query document can reach the wanted similarity with a membe
 the union holds enough of the query's own shingles, so a group whose union holds fewer is
 never opened. Opened groups are compared exactly.
 
-Which groups a query looks at comes from min-hash buckets: documents at the threshold share
-at least one of BANDS buckets but for a chance of about 3e-10. Copies count once, however
+Which documents are compared at all comes from min-hash buckets: documents at the threshold share
+at least one of BANDS buckets but for a chance of about 3e-10. Most are settled by a look at one
+document of their bucket. For the others the bound is applied before any group is opened, through
+the rarest shingles of each document. Copies count once, however
 many there are, large groups are cut into blocks, and links leave a block as a spanning
 forest, so that no step makes all pairs of a group.
 """
@@ -18,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.staging import stage, text_key
@@ -125,9 +127,11 @@ def near_duplicate_links(
     known = stage(shared.join(groups, "text_key", "left"), "linked-buckets")
     own = F.coalesce("linked", "text_key")
     open_buckets = known.groupBy("bucket").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low != high")
-    known = stage(known.join(open_buckets.select("bucket").hint("merge"), "bucket", "left_semi"), "open-buckets")
+    known = known.join(open_buckets.select("bucket").hint("merge"), "bucket", "left_semi").select("text_key", "linked")
+    known = stage(known.distinct(), "open-texts")
+    known = stage(_rare_shingles(one_each, known, shingle_words, percent), "rare-shingles")
 
-    # Blocks hold linked texts, or unlinked ones that share a bucket.
+    # Blocks hold linked texts, or unlinked ones that share a rare shingle.
     home = known.groupBy("text_key", "linked").agg(F.max(F.struct("n", "bucket"))["bucket"].alias("bucket"))
     home = home.select("text_key", "linked", F.coalesce("linked", "bucket").alias("home"))
     sizes = home.groupBy("home").agg(F.ceil(F.count("*") / F.lit(BLOCK_MEMBERS)).alias("blocks"))
@@ -150,6 +154,41 @@ def near_duplicate_links(
     return near_hubs.unionByName(others)
 
 
+def _rare_shingles(texts: DataFrame, wanted: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each wanted text the shingles that a group's union must hold some of to be opened.
+
+    A union that holds enough of a text's shingles holds one of any few more than may be missing.
+    Those are taken from the rarest shingles, and ones that no other text has can't be met, so texts
+    that share a common passage but little else have none left. Returns wanted with bucket, the
+    shingle, and n, the number of texts that have it.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, end, _, words in word_chunks(batch["text"], NOT_SPACE):
+                sets = shingle_sets(words, shingle_words)
+                sizes = np.array([len(s) for s in sets])
+                owner = pa.array(np.repeat(np.arange(at, end), sizes))
+                may_miss = sizes - -(-sizes * percent // 100)
+                yield pa.record_batch(
+                    {
+                        "text_key": batch["text_key"].take(owner),
+                        "bucket": np.concatenate(sets).view(np.int64),
+                        "size": np.repeat(sizes, sizes),
+                        "may_miss": np.repeat(may_miss, sizes),
+                    }
+                )
+
+    rows = texts.join(wanted.hint("merge"), "text_key", "left_semi")
+    rows = stage(rows.mapInArrow(split, "text_key bigint, bucket bigint, size bigint, may_miss bigint"), "open-shingles")
+    counts = stage(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
+    shared = rows.join(counts.hint("merge"), "bucket")
+    own = Window.partitionBy("text_key")
+    place = F.row_number().over(own.orderBy("n", "bucket")) + F.col("size") - F.count("*").over(own)
+    rare = shared.withColumn("place", place).where(F.col("place") <= F.col("may_miss") + 1)
+    return rare.select("text_key", "bucket", "n").join(wanted, "text_key")
+
+
 def _compare(texts: DataFrame, blocks: DataFrame, queries: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links between the texts that queries asks about a block and the members that blocks gives it."""
     parts = queries.groupBy("block").agg(F.ceil(F.count("*") / F.lit(BLOCK_QUERIES)).cast("int").alias("parts"))
