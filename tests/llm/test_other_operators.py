@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+from datetime import UTC, datetime
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.lattice_sampling import decode_pieces, sample_segmentations
 from vitrine.llm.shard_table import fill_table, place_rows
 from vitrine.llm.site_style_tree import main_text, page_blocks
-from vitrine.llm.warc_bundles import payload_digest, read_archive, write_archive
+from vitrine.llm.warc_bundles import BundleReader, payload_digest, read_archive, store_address, write_archive
 
 PAGES = "page_id long, url string, html string, host string"
 
@@ -31,6 +32,24 @@ def test_archive_round_trip(spark, scratch):
     assert read_archive(one, f"file://{scratch}/archive").first().payload_bytes == len(rows[-1][2])
 
 
+def test_records_have_the_mandatory_headers(spark, scratch):
+    pages = spark.createDataFrame([(1, "u1", "<p>a</p>", ""), (2, "u2", "<p>a</p>", "")], PAGES)
+    index = write_archive(pages, f"file://{scratch}/archive", datetime(2024, 2, 3, 4, 5, 6, tzinfo=UTC)).collect()
+    assert len(index) == 2
+    for row in index:
+        record = BundleReader(f"file://{scratch}/archive", row.bundle).frame(row.frame)[row.at : row.at + row.length]
+        head = dict(line.split(": ", 1) for line in record.split(b"\r\n\r\n")[0].decode().split("\r\n")[1:])
+        assert head["WARC-Date"] == "2024-02-03T04:05:06Z" and head["WARC-Record-ID"] == f"<{row.record_id}>"
+        assert head["WARC-Type"] in ("response", "revisit") and int(head["Content-Length"]) > 0
+    assert write_archive(pages.limit(0), f"file://{scratch}/empty").count() == 0
+
+
+def test_addresses_of_stores():
+    assert store_address("s3a://bucket/a") == "s3://bucket/a"
+    assert store_address("wasbs://box@name.blob.core.windows.net/a") == "abfss://box@name.dfs.core.windows.net/a"
+    assert store_address("file:///tmp/s3a://x") == "file:///tmp/s3a://x"
+
+
 def test_site_tree_cuts_what_a_site_repeats(spark):
     def page(i):
         return (

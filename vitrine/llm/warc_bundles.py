@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
@@ -30,17 +32,25 @@ INDEX = "record_id string, bundle string, frame bigint, at bigint, length bigint
 RECORDS = "record_id string, uri string, record_type string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 
 
+def store_address(folder: str) -> str:
+    """The address by which pyarrow knows a folder that Spark names by one of Hadoop's schemes."""
+    folder = re.sub(r"^s3[an]://", "s3://", folder)
+    return re.sub(r"^wasb(s?)://([^/]+)\.blob\.", r"abfs\1://\2.dfs.", folder)
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def write_record(record_id: str, uri: str | None, payload: bytes | None, size: int, digest: str, refers_to: str | None) -> bytes:
+def write_record(
+    record_id: str, date: str, uri: str | None, payload: bytes | None, size: int, digest: str, refers_to: str | None
+) -> bytes:
     """A response record, or a revisit of the record refers_to if that is given.
 
     Both begin with the HTTP header of the whole payload; only a response goes on with it.
     """
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
-    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <{record_id}>"]
+    lines = ["WARC/1.1", f"WARC-Type: {'revisit' if refers_to else 'response'}", f"WARC-Record-ID: <{record_id}>", f"WARC-Date: {date}"]
     if uri is not None:
         lines.append(f"WARC-Target-URI: {' '.join(uri.split())}")
     lines += [f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response"]
@@ -82,7 +92,7 @@ class BundleWriter:
     """Writes records to one bundle and keeps their index rows."""
 
     def __init__(self, folder: str):
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = fs.FileSystem.from_uri(store_address(folder))
         system.create_dir(path, recursive=True)
         self.name = f"{uuid.uuid4().hex}.warc.zst"
         self.file = system.open_output_stream(f"{path}/{self.name}", compression=None)
@@ -120,7 +130,7 @@ class BundleReader:
     """Opens single frames of a bundle through its seek table."""
 
     def __init__(self, folder: str, name: str):
-        system, path = fs.FileSystem.from_uri(folder)
+        system, path = fs.FileSystem.from_uri(store_address(folder))
         self.file = system.open_input_file(f"{path}/{name}")
         size = self.file.size()
         count, _, end = struct.unpack("<IBI", self.file.read_at(9, size - 9))
@@ -137,7 +147,7 @@ class BundleReader:
         return zstandard.ZstdDecompressor().decompress(self.file.read_at(packed, at), max_output_size=full)
 
 
-def write_archive(pages: DataFrame, folder: str) -> DataFrame:
+def write_archive(pages: DataFrame, folder: str, captured: datetime | None = None) -> DataFrame:
     """Write a record for each row of pages (page_id, url, html) and return the index.
 
     Of rows with equal payloads, that with the smallest page_id is a response and the others
@@ -145,9 +155,13 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     smallest url, or any of equal rows, is the response. The payload is the html in UTF-8, null is
     empty. A record's id is urn:page:<page_id>:<digest>:<number>, numbering equal rows.
 
+    All records are dated captured, by default the time of this call. An empty table gives an empty
+    index and no bundle.
+
     The index is stored in the folder index of the archive. A task that is run again writes new
     bundles; the index names those that count.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", F.sha1(html).alias("digest"), F.octet_length(html).cast("bigint").alias("size"), html.alias("payload"))
     place = F.struct(F.col("page_id").isNull().alias("last"), "page_id", "url")
@@ -181,7 +195,7 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
                     name = f"urn:page:{row['page_id']}:{digest}:{row['number']}"
                     source = f"urn:page:{row['source_id']}:{digest}:0" if row["revisit"] else None
                     bundle = bundle or BundleWriter(folder)
-                    bundle.add(name, write_record(name, row["url"], row["payload"], row["size"], digest, source))
+                    bundle.add(name, write_record(name, date, row["url"], row["payload"], row["size"], digest, source))
                     if bundle.written >= BUNDLE_BYTES:
                         bundle.close()
                         yield pa.RecordBatch.from_pylist(bundle.index, kinds)
