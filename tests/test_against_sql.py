@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from vitrine.plans import checks, discounts, history, jobs, kpis, reconciliation, restatement, scorecard, steps
+from vitrine.plans import checks, discounts, history, jobs, kpis, reconciliation, restatement, scorecard, sellers, steps
 from vitrine.streaming import incremental_merge, order_stream
 
 PAIRS = {
@@ -67,6 +67,8 @@ PAIRS = {
     "stream_daily_gmv": order_stream.STREAM_DAILY_GMV_SQL,
     "stream_seller_month_gmv": order_stream.STREAM_SELLER_MONTH_GMV_SQL,
     "shop_discounts": discounts.SHOP_DISCOUNTS_SQL,
+    "seller_cancellation_rate": sellers.SELLER_CANCELLATION_RATE_SQL,
+    "sellers_bought_together": sellers.SELLERS_BOUGHT_TOGETHER_SQL,
     "kpi_history_restated": restatement.KPI_HISTORY_RESTATED_SQL,
     "gmv_reconciliation": reconciliation.GMV_RECONCILIATION_SQL,
     "scorecard_month_diff": restatement.SCORECARD_MONTH_DIFF_SQL,

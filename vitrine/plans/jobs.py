@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import add_months, month_range
 from vitrine.operators import sketches
-from vitrine.plans import checks, discounts, history, kpis, models, reconciliation, restatement, scorecard, steps
+from vitrine.plans import checks, discounts, history, kpis, models, reconciliation, restatement, scorecard, sellers, steps
 from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
@@ -421,6 +421,16 @@ def kpi_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.kpi_sheet_rows(_tables(spark, tables_dir), months, REPORT_MANAGERS)
 
 
+def seller_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each seller's ordered lines that were cancelled, refunded or returned, by month."""
+    return sellers.seller_cancellation_rate(_tables(spark, tables_dir))
+
+
+def sellers_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of sellers that meet in the same orders, for joint promotions and grouped delivery."""
+    return sellers.sellers_bought_together(_tables(spark, tables_dir))
+
+
 def shop_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop, how often and how far its products sell below their asking price."""
     return discounts.shop_discounts(_tables(spark, tables_dir))
