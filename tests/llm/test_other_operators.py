@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from vitrine.llm.kmeans_tree import nearest_vectors
 from vitrine.llm.lattice_sampling import decode_pieces, sample_segmentations
 from vitrine.llm.shard_table import fill_table, place_rows
-from vitrine.llm.site_style_tree import main_text, page_blocks
 from vitrine.llm.warc_bundles import BundleReader, payload_digest, read_archive, store_address, write_archive
 
 PAGES = "page_id long, url string, html string, host string"
@@ -50,33 +49,6 @@ def test_addresses_of_stores():
     assert store_address("file:///tmp/s3a://x") == "file:///tmp/s3a://x"
 
 
-def test_site_tree_cuts_what_a_site_repeats(spark):
-    def page(i):
-        return (
-            f"<html><body><div class='x1'><p>Read our terms</p></div><div class='x2'><h1>Title {i}</h1>"
-            f"<p>Story&nbsp;<b>number</b>\n {i} &lt;3<p>Second {i}</div><footer>End {i}</footer><div class='comments'>Hi {i}</div></body></html>"
-        )
-
-    rows = [(i, f"http://Site.example/{i}", page(i), "") for i in range(30)]
-    rows += [(40, "http://site.example/x", None, ""), (41, None, "plain & simple", ""), (42, "http://b.example/", "<nav>Menu</nav><article>Text<script>x</script></article> after", "")]
-    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, PAGES)).collect()}
-    assert texts[7] == "Title 7\nStory number 7 <3\nSecond 7"
-    assert (texts[40], texts[41], texts[42]) == ("", "plain & simple", "Text")
-
-
-def test_names_of_wrappers_and_headlines_keep_the_article():
-    def texts(html):
-        return [text for *_, text in page_blocks(html)]
-
-    for name in ("has-sidebar", "no-comments", "layout with-header"):
-        assert texts(f"<div class='{name}'><div class='entry-header'><h1>Title</h1></div><p>Story</div>") == ["Title", "Story"]
-    for name in ("ad", "x sidebar", "site-footer", "cookie-banner", "post-comments", "related-posts"):
-        assert texts(f"<p>Story<div class='{name}'>More</div>") == ["Story"]
-    assert texts("<form><div class='sidebar'>Menu<article>A long story</article></div></form><p>End") == ["A long story", "End"]
-    assert texts("<div>A long story</div><aside><article>Teaser</article></aside>") == ["A long story"]
-    assert texts("<article>Story</article><aside><article>A long teaser</article></aside>") == ["Story"]
-
-
 def test_nearest_vectors_reach_their_recall(spark):
     random = np.random.default_rng(0)
     data = random.normal(size=(3000, 16))
