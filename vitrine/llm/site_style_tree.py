@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -82,8 +83,14 @@ class Element(NamedTuple):
     in_aside: bool
 
 
-def _key(*parts: object) -> int:
-    return int.from_bytes(blake2b(repr(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+@lru_cache(256)
+def _child_node(node: int, tag: str, attributes: str) -> int:
+    names = (a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(attributes) if a[0].lower() in ("class", "id"))
+    return _key(" ".join([str(node), tag, *names]))
 
 
 def parse_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -125,12 +132,11 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
                 if (last := elements[stack[-1]].tag) == "p" or last in ENDS_BEFORE.get(tag, ()):
                     stack.pop()
                 around = elements[stack[-1]]
-                names = " ".join(a[1] or a[2] or a[3] for a in ATTRIBUTE.findall(token[3]) if a[0].lower() in ("class", "id"))
                 aside, in_aside = around.aside, around.in_aside
                 if aside and tag in ARTICLE and not around.in_article:
                     aside, in_aside = False, True
                 aside = aside or _is_aside(tag, token[3], around.in_article)
-                node = _key(around.node, tag, names)
+                node = _child_node(around.node, tag, token[3])
                 elements.append(Element(tag, stack[-1], node, around.in_article or tag in ARTICLE, aside, in_aside))
                 stack.append(len(elements) - 1)
         elif tag and token[1] and any(elements[i].tag == tag for i in stack):
@@ -183,6 +189,7 @@ def _unimportant_branches(elements: list[Element], blocks: list[tuple[int, str]]
     return gone
 
 
+@lru_cache(256)
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ASIDE or (tag == "header" and not in_article):
         return True
@@ -208,7 +215,7 @@ def node_features(html: str) -> set[tuple[int, bool, int]]:
     children: dict[int, set[int]] = {element.node: set() for element in elements}
     for element in elements[1:]:
         children[elements[element.parent].node].add(element.node)
-    features = {(node, False, _key(*sorted(below))) for node, below in children.items()}
+    features = {(node, False, _key(" ".join(map(str, sorted(below))))) for node, below in children.items()}
     return features | {(elements[at].node, True, _key(text)) for at, text in blocks}
 
 
