@@ -7,7 +7,20 @@ import math
 import duckdb
 import pytest
 
-from vitrine.plans import checks, discounts, history, jobs, kpis, reconciliation, restatement, scorecard, sellers, steps
+from vitrine.plans import (
+    checks,
+    commissions,
+    discounts,
+    follow_up,
+    history,
+    jobs,
+    kpis,
+    reconciliation,
+    restatement,
+    scorecard,
+    sellers,
+    steps,
+)
 from vitrine.streaming import incremental_merge, order_stream
 
 PAIRS = {
@@ -69,6 +82,9 @@ PAIRS = {
     "shop_discounts": discounts.SHOP_DISCOUNTS_SQL,
     "seller_cancellation_rate": sellers.SELLER_CANCELLATION_RATE_SQL,
     "sellers_bought_together": sellers.SELLERS_BOUGHT_TOGETHER_SQL,
+    "seller_value_segments": sellers.SELLER_VALUE_SEGMENTS_SQL,
+    "stale_listings_by_shop": follow_up.STALE_LISTINGS_BY_SHOP_SQL,
+    "shop_commission_statements": commissions.SHOP_COMMISSION_STATEMENTS_SQL,
     "kpi_history_restated": restatement.KPI_HISTORY_RESTATED_SQL,
     "gmv_reconciliation": reconciliation.GMV_RECONCILIATION_SQL,
     "scorecard_month_diff": restatement.SCORECARD_MONTH_DIFF_SQL,

@@ -15,7 +15,20 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.periods import add_months, month_range
 from vitrine.operators import sketches
-from vitrine.plans import checks, discounts, history, kpis, models, reconciliation, restatement, scorecard, sellers, steps
+from vitrine.plans import (
+    checks,
+    commissions,
+    discounts,
+    follow_up,
+    history,
+    kpis,
+    models,
+    reconciliation,
+    restatement,
+    scorecard,
+    sellers,
+    steps,
+)
 from vitrine.plans.params import ReportParams
 from vitrine.sinks import publish
 from vitrine.sources.storage import fresh_dir, path_exists
@@ -431,6 +444,23 @@ def sellers_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sellers.sellers_bought_together(_tables(spark, tables_dir))
 
 
+def seller_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seller scored by how recently, how often and how much it sells."""
+    return sellers.seller_value_segments(_tables(spark, tables_dir), REPORT_MANAGERS)
+
+
+def stale_listings_by_shop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per managed shop, listings on sale for over sixty days without a sale."""
+    return follow_up.stale_listings_by_shop(_tables(spark, tables_dir), STANDING_RUN)
+
+
+def shop_commission_statements(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the commission statements of every month and return them."""
+    table = commissions.statement_table(spark, output_dir or fresh_dir(spark, "commission_statements"))
+    commissions.publish_statements(_tables(spark, tables_dir), table)
+    return table.read().withColumnRenamed("report_month", "sale_month")
+
+
 def shop_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per shop, how often and how far its products sell below their asking price."""
     return discounts.shop_discounts(_tables(spark, tables_dir))

@@ -1,13 +1,19 @@
-"""How sellers do beside their sales: lines they lose, and sellers that share their orders."""
+"""How sellers do: lines they lose, sellers that share their orders, and scores of their value."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.functions.parsing import parse_amount
 from vitrine.functions.periods import month_start
-from vitrine.operators.filters import valid_order_lines
-from vitrine.plans.sql_fragments import VALID_LINE, month_start_of
+from vitrine.operators.aggregates import AMOUNT_SUM_TYPE
+from vitrine.operators.filters import managed_shops, valid_order_lines
+from vitrine.operators.ordering import with_position
+from vitrine.plans.sql_fragments import MANAGED_SHOPS_CTE, VALID_LINE, month_start_of
+from vitrine.sources.storage import cut_lineage
 from vitrine.sources.tables import Marketplace
 
 #: Orders that were placed for good, those among them that were lost, and lost lines of the others.
@@ -57,6 +63,44 @@ def sellers_bought_together(tables: Marketplace) -> DataFrame:
     )
 
 
+def seller_value_segments(tables: Marketplace, managers: Sequence[str], classes: int = 5) -> DataFrame:
+    """Every seller with sales, scored from 1 to ``classes`` by last sale, orders and GMV.
+
+    A score is 1 plus the whole part of ``classes`` times the share of sellers with a lower value,
+    so equal values have equal scores. ``managed`` tells sellers that own a managed shop.
+    """
+    sold = valid_order_lines(tables.order_lines).where("seller_id is not null")
+    owners = managed_shops(tables.shops, tables.managers, managers).select("seller_id").distinct().withColumn("managed", F.lit(True))
+    sellers = cut_lineage(
+        sold.groupBy("seller_id")
+        .agg(
+            F.max("ordered_at").alias("last_sale_at"),
+            F.count_distinct("order_number").alias("orders"),
+            F.coalesce(F.sum(parse_amount(F.col("gmv"))), F.lit(0)).cast(AMOUNT_SUM_TYPE).alias("gmv"),
+        )
+        .join(owners, "seller_id", "left")
+    )
+    count = sellers.count()
+
+    def score(value: str) -> F.Column:
+        # A value has at least count * k / classes lower ones if it exceeds the one at that position.
+        places = [-(-count * k // classes) for k in range(1, classes)]
+        placed = with_position(sellers.select("seller_id", value), [F.col(value), F.col("seller_id")])
+        bounds = dict(placed.where(F.col("position").isin(places)).select("position", value).collect())
+        return sum(((F.col(value) > F.lit(bounds[place])).cast("int") for place in places if place in bounds), F.lit(1))
+
+    return sellers.select(
+        "seller_id",
+        "last_sale_at",
+        "orders",
+        "gmv",
+        score("last_sale_at").alias("recency_score"),
+        score("orders").alias("frequency_score"),
+        score("gmv").alias("value_score"),
+        F.coalesce("managed", F.lit(False)).alias("managed"),
+    )
+
+
 SELLER_CANCELLATION_RATE_SQL = f"""
 WITH placed AS (
     SELECT DISTINCT line_id, seller_id, {month_start_of('ordered_at')} AS sale_month,
@@ -84,3 +128,18 @@ SELECT seller_a, seller_b, shared_orders, x.n AS orders_a, y.n AS orders_b,
        CAST(shared_orders * (SELECT count(DISTINCT order_number) FROM sold) AS DOUBLE) / (x.n * y.n) AS lift
 FROM pairs JOIN orders x ON x.seller_id = seller_a JOIN orders y ON y.seller_id = seller_b
 """
+
+SELLER_VALUE_SEGMENTS_SQL = f"""
+WITH {MANAGED_SHOPS_CTE},
+sellers AS (
+    SELECT seller_id, max(ordered_at) AS last_sale_at, count(DISTINCT order_number) AS orders,
+           coalesce(sum(CAST(gmv AS DECIMAL(18, 2))), 0) AS gmv
+    FROM order_lines WHERE {VALID_LINE} AND seller_id IS NOT NULL GROUP BY seller_id
+)
+SELECT seller_id, last_sale_at, orders, gmv,
+       1 + 5 * (rank() OVER (ORDER BY last_sale_at) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY gmv) - 1) // count(*) OVER () AS value_score,
+       seller_id IN (SELECT seller_id FROM managed WHERE seller_id IS NOT NULL) AS managed
+FROM sellers
+"""

@@ -19,6 +19,7 @@ from vitrine.plans.params import ReportParams
 from vitrine.sinks.month_table import MonthTable, Staged
 from vitrine.sources.landing import SNAPSHOT_EXTRACTS, Extract, land_extract_snapshot, load_snapshot
 from vitrine.sources.schema_check import require_columns
+from vitrine.sources.snapshot_check import require_sound_snapshot
 from vitrine.sources.storage import list_dir_names
 from vitrine.sources.tables import SHOP_COLUMNS, Marketplace
 
@@ -212,12 +213,17 @@ def monthly_report_from_extracts(
     output_root: str,
     params: ReportParams,
     extracts: Sequence[Extract] = SNAPSHOT_EXTRACTS,
+    earlier: date | None = None,
 ) -> DataFrame:
     """The monthly run from raw CSV extracts: land them under the run date, load that
     snapshot and publish the month's report from it.
 
     A missing extract or required header stops the run before anything is published.
-    Repeating the run lands and publishes the same rows again in place of the earlier ones.
+    So does, when ``earlier`` names the snapshot to compare with, an extract that has shrunk or
+    was not exported anew. Repeating the run lands and publishes the same rows again in place of the earlier ones.
     """
     land_extract_snapshot(spark, source_dir, snapshot_root, params.as_of, extracts)
-    return monthly_report(load_snapshot(spark, snapshot_root, params.as_of), params, output_root)
+    tables = load_snapshot(spark, snapshot_root, params.as_of)
+    if earlier:
+        require_sound_snapshot(tables, load_snapshot(spark, snapshot_root, earlier))
+    return monthly_report(tables, params, output_root)
