@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.llm.collocations import mine_collocations
 from vitrine.llm.decontamination import contaminated_spans
 from vitrine.llm.kmeans_tree import nearest_vectors
-from vitrine.llm.lattice_sampling import sample_segmentations
+from vitrine.llm.lattice_sampling import decode_pieces, sample_segmentations
 from vitrine.llm.maxent_lm import score_texts
 from vitrine.llm.passage_chains import repeated_passages
 from vitrine.llm.shard_table import place_rows
@@ -115,8 +115,9 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sampled_document_pieces(spark: SparkSession, tables: str) -> DataFrame:
-    """Two sampled segmentations of every document."""
-    return sample_segmentations(read_table(spark, tables, "documents"), piece_model())
+    """Two sampled segmentations of every document, with a digest of the text that each decodes to."""
+    samples = sample_segmentations(read_table(spark, tables, "documents"), piece_model())
+    return decode_pieces(samples, piece_model()).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def fingerprint_groups(spark: SparkSession, tables: str) -> DataFrame:

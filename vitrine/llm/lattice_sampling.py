@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -331,12 +332,18 @@ def sample_segmentations(docs: DataFrame, model_file: str, samples: int = SAMPLE
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
-    """rows (doc_id, sample and ids) with text in place of ids."""
+    """rows with the text that the column ids decodes to, in place of any column text. Null ids have an empty one."""
     shared = rows.sparkSession.sparkContext.broadcast(load_pieces(model_file).texts)
+    kept = rows.drop("text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = pa.array(shared.value, pa.binary())
         for batch in batches:
-            texts = [b"".join(shared.value[i] for i in ids or ())[1:].decode() for ids in batch["ids"].to_pylist()]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "sample": batch["sample"], "text": pa.array(texts, pa.string())})
-
-    return rows.select("doc_id", "sample", "ids").mapInArrow(decode, "doc_id bigint, sample int, text string")
+            lengths = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy()
+            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+            pieces = pa.ListArray.from_arrays(ends, texts.take(batch["ids"].flatten()))
+            # Encoding puts a space before each text.
+            text = pc.utf8_slice_codeunits(pc.binary_join(pieces, b"").cast(pa.string()), 1)
+            yield pa.record_batch([*batch.columns, text], [*batch.schema.names, "text"])
+
+    return kept.mapInArrow(decode, kept.withColumn("text", F.lit("")).schema)
