@@ -13,6 +13,7 @@ from vitrine.sinks import publish
 from vitrine.sinks.period_table import PeriodTable
 from vitrine.sources.csv_extracts import LATIN1, SOURCE_HEADERS, MissingColumnsError
 from vitrine.sources.landing import MissingExtractError, land_extract_snapshot, load_snapshot, read_landed
+from vitrine.sources.snapshot_check import UnsoundSnapshotError
 
 
 def write_extracts(folder, orders=ORDERS, without=(), headers=SOURCE_HEADERS):
@@ -39,6 +40,15 @@ def test_report_runs_from_raw_extracts(spark, scratch):
     assert publish.kpi_history_table(spark, f"{scratch}/out/kpi_history").read().count() == 4
 
 
+def test_report_stops_if_an_extract_was_not_exported_anew(spark, scratch):
+    root, earlier = f"{scratch}/snapshots", date(2017, 12, 20)
+    source = write_extracts(f"{scratch}/dump")
+    land_extract_snapshot(spark, source, root, earlier)
+    with pytest.raises(UnsoundSnapshotError, match="order_lines': 'stale'"):
+        publish.monthly_report_from_extracts(spark, source, root, f"{scratch}/out", PARAMS, earlier=earlier)
+    assert not os.path.exists(f"{scratch}/out")
+
+
 def test_landing_again_replaces_the_snapshot_as_a_whole(spark, scratch):
     root, day = f"{scratch}/snapshots", date(2018, 1, 20)
     land_extract_snapshot(spark, write_extracts(f"{scratch}/first"), root, day)

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.periods import UNDATED_MONTH, month_start, text_month, text_year
+from vitrine.functions.periods import UNDATED_MONTH, text_month, text_year
 from vitrine.operators.joins import broadcast_if_small
 from vitrine.sources.tables import ORDER_MONTH_COLUMN
 
@@ -67,11 +67,6 @@ def valid_order_lines(order_lines: DataFrame, line_statuses: Iterable[str] = VAL
     return order_lines.where(is_valid_line(F.col("order_status"), F.col("line_status"), line_statuses))
 
 
-def with_sale_month(lines: DataFrame, column: str = "sale_month") -> DataFrame:
-    """Add the first day of the month named by ``ordered_at``."""
-    return lines.withColumn(column, month_start(F.col("ordered_at")))
-
-
 def prune_order_months(lines: DataFrame, months: Iterable) -> DataFrame:
     """For order lines stored by order month, keep only the partitions of ``months`` (and
     of undated rows, which still get parsed); other layouts pass through unchanged.

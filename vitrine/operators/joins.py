@@ -24,15 +24,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str], match_null_keys: bool):
-    """Join condition on ``keys``; with ``match_null_keys`` a null equals a null."""
-    cond = None
-    for key in keys:
-        part = left[key].eqNullSafe(right[key]) if match_null_keys else left[key] == right[key]
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def left_join_keep_unmatched(
     left: DataFrame, right: DataFrame, key: str, right_columns: list[str]
 ) -> DataFrame:

@@ -23,11 +23,13 @@ def compare_extract(new: DataFrame, old: DataFrame, name: str) -> DataFrame:
     """One row for the extract: its keys added, removed, changed and unchanged, and a verdict.
 
     A key is changed if its sets of distinct rows differ. Row order and repeated rows don't count.
+    Raw order lines have no id, so there each distinct row is its own key.
     """
-    columns = list(TABLE_COLUMNS[name])
+    columns = [column for column in TABLE_COLUMNS[name] if column in new.columns and column in old.columns]
+    key = [KEYS[name]] if KEYS[name] in columns else columns
     sides = new.select(*columns, F.lit(True).alias("is_new")).unionByName(old.select(*columns, F.lit(False).alias("is_new")))
     rows = sides.groupBy(*columns).agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
-    keys = rows.groupBy(KEYS[name]).agg(
+    keys = rows.groupBy(*key).agg(
         F.bool_or("in_new").alias("in_new"), F.bool_or("in_old").alias("in_old"), F.bool_and(F.col("in_new") & F.col("in_old")).alias("same")
     )
     counts = keys.agg(
