@@ -208,3 +208,19 @@ def test_two_commits_of_one_number_both_survive(spark, scratch, monkeypatch):
     table.commit(staged[1])
     monkeypatch.setattr(month_table, "list_dir_names", listing)
     assert table.read().first()["rows_written"] == 2
+
+
+def _shops_in_parts(folder):
+    """A shops extract of two part files with a header each."""
+    header, *_ = SHOP_CSV.splitlines()
+    os.makedirs(os.path.join(folder, "shops.csv"))
+    _write(os.path.join(folder, "shops.csv", "part-0.csv"), SHOP_CSV.replace("0,2,Ash", '"0,2",Ash'))
+    _write(os.path.join(folder, "shops.csv", "part-1.csv"), f'{header}\ns5,elm,pro,maker,1,"three\nlines",u4,a1,x\n')
+
+
+def test_an_extract_may_be_a_folder_of_part_files(spark, scratch):
+    _shops_in_parts(scratch)
+    landed = land_extract_snapshot(spark, scratch, f"{scratch}/snapshots", date(2018, 4, 3), [Extract("shops")])
+    assert [tuple(row) for row in landed.collect()] == [("shops", "landed", 5)]
+    names = {r["_id"]: r["displayName"] for r in read_landed(spark, f"{scratch}/snapshots", date(2018, 4, 3), "shops").collect()}
+    assert names["s2"] == "two\nlines" and names["s5"] == "three\nlines"
