@@ -224,3 +224,8 @@ def test_an_extract_may_be_a_folder_of_part_files(spark, scratch):
     assert [tuple(row) for row in landed.collect()] == [("shops", "landed", 5)]
     names = {r["_id"]: r["displayName"] for r in read_landed(spark, f"{scratch}/snapshots", date(2018, 4, 3), "shops").collect()}
     assert names["s2"] == "two\nlines" and names["s5"] == "three\nlines"
+
+
+def test_headers_of_part_files_are_read_once(spark, scratch):
+    _shops_in_parts(scratch)
+    assert csv_headers(spark, f"{scratch}/shops.csv") == SHOP_CSV.splitlines()[0].split(",")
