@@ -15,6 +15,9 @@ from vitrine.functions.parsing import is_amount_text
 from vitrine.operators.filters import is_online, valid_order_lines
 from vitrine.operators.joins import left_join_skipping_null_keys
 
+#: Rows that one task compares when repeats are removed.
+ROWS_A_TASK = 500_000
+
 
 def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
     """Line ids exported more than once, their number of copies and whether all copies
@@ -38,8 +41,13 @@ def duplicate_order_lines(order_lines: DataFrame) -> DataFrame:
 
 
 def dedupe_order_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed: one row per distinct row."""
-    return order_lines.distinct()
+    """Order lines with exact repeats removed: one row per distinct row.
+
+    The rows are dealt over as many tasks as their number asks for, so a task's memory does
+    not grow with the table. Counting them reads only the footers of a Parquet table.
+    """
+    tasks = order_lines.count() // ROWS_A_TASK + 1
+    return order_lines.repartition(tasks, *order_lines.columns).distinct()
 
 
 def _bad_ordered_at() -> F.Column:
