@@ -17,3 +17,13 @@ def test_more_rows_are_deduplicated_by_more_tasks(spark, monkeypatch):
     deduped = quality.dedupe_order_lines(lines)
     assert deduped.rdd.getNumPartitions() == 21
     assert sorted(map(str, map(tuple, deduped.collect()))) == sorted(map(str, set(rows)))
+
+
+def test_clean_and_quarantined_lines_are_tables_even_if_empty(spark, scratch):
+    line = (1, "o", "2018-01-02 10:00:00", "paid", "NEW", "s", "u", "1.50", None)
+    spark.createDataFrame([line], SCHEMAS["order_lines"]).write.parquet(f"{scratch}/order_lines.parquet")
+    for name in ("managers", "shops", "products"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    assert jobs.quarantine_order_lines(spark, scratch, f"{scratch}/split").count() == 0
+    assert spark.read.parquet(f"{scratch}/split/outcome=clean").count() == 1
+    assert spark.read.parquet(f"{scratch}/split/outcome=quarantine").count() == 0
