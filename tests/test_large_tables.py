@@ -27,3 +27,8 @@ def test_clean_and_quarantined_lines_are_tables_even_if_empty(spark, scratch):
     assert jobs.quarantine_order_lines(spark, scratch, f"{scratch}/split").count() == 0
     assert spark.read.parquet(f"{scratch}/split/outcome=clean").count() == 1
     assert spark.read.parquet(f"{scratch}/split/outcome=quarantine").count() == 0
+
+
+def test_sale_scores_do_not_compute_their_features_again(spark, sf0001):
+    plan = jobs.listing_sale_propensity(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" not in plan
