@@ -32,3 +32,11 @@ def test_clean_and_quarantined_lines_are_tables_even_if_empty(spark, scratch):
 def test_sale_scores_do_not_compute_their_features_again(spark, sf0001):
     plan = jobs.listing_sale_propensity(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Relation" not in plan
+
+
+def test_merging_new_lines_rewrites_no_month(spark, sf0001, scratch):
+    lines = read_table(spark, sf0001, "order_lines").where(F.col("synced_at") < F.lit("2016-06-01"))
+    incremental_merge.merge_landing_days(spark, lines, scratch)
+    stored = spark.read.parquet(os.path.join(scratch, "table", "data"))
+    assert stored.count() == lines.select("line_id").distinct().count()
+    assert incremental_merge.current_table(spark, scratch).exceptAll(lines.distinct()).count() == 0

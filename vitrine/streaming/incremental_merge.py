@@ -8,8 +8,8 @@ grouped, so a merge step may take one landing day or all pending days of a landi
 month (the default, which keeps the number of steps small when catching up).
 
 The target is partitioned by order month (:class:`~vitrine.sinks.month_table.MonthTable`).
-A step rewrites only the months it touches: those of its incoming rows and those holding
-older copies of their line ids, found with a semi join on the ``line_id`` column alone.
+A step rewrites only the months that hold older copies of its incoming line ids, found with
+a semi join on the ``line_id`` column alone. To other months it adds the incoming rows.
 After the months are committed, a write-once progress marker records the last merged
 day and landing time; the next run resumes at that time, so lines that land later on the
 same day are merged too. Merging the same rows again changes nothing, so a stop anywhere
@@ -62,20 +62,20 @@ def current_table(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def _merge_step(spark: SparkSession, target: MonthTable, incoming: DataFrame, columns) -> None:
-    incoming = incoming.withColumn("report_month", month_or_undated(F.col("ordered_at")))
-    current = target.read()
-    months = incoming.select("report_month")
-    if target.committed_months():
-        # Months holding older copies of the incoming line ids must be rewritten too.
-        months = months.unionByName(
-            current.join(incoming.select("line_id"), on="line_id", how="left_semi").select("report_month")
-        )
-    touched = sorted(r["report_month"] for r in months.distinct().collect())
-    if not touched:
+    month = month_or_undated(F.col("ordered_at")).alias("report_month")
+    months = {r["report_month"] for r in incoming.select(month).distinct().collect()}
+    if not months:
         return
-    combined = current.where(F.col("report_month").isin(touched)).unionByName(incoming)
-    merged = latest_per_line(combined.drop("report_month")).select(*columns)
-    target.publish(merged.withColumn("report_month", month_or_undated(F.col("ordered_at"))), touched, count_rows=False)
+    rows, rewritten = incoming.select(*columns), set()
+    if target.committed_months():
+        current = target.read()
+        # A null id is in no join, so rows without one count as copies of each other here.
+        copies = current.join(incoming.select("line_id"), current["line_id"].eqNullSafe(incoming["line_id"]), "left_semi")
+        rewritten = {r["report_month"] for r in copies.select("report_month").distinct().collect()}
+        if rewritten:
+            rows = rows.unionByName(current.where(F.col("report_month").isin(list(rewritten))).select(*columns))
+    merged = latest_per_line(rows).select(*columns, month)
+    target.publish(merged, sorted(months | rewritten), count_rows=False, added=months - rewritten)
 
 
 def merge_landing_days(
